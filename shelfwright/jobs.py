@@ -167,3 +167,190 @@ def approx_distinct_studios_per_tag(spark: SparkSession, tables: str) -> DataFra
 def approx_price_quantiles_by_tag(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated charged-price quartiles per tag."""
     return reports.approx_price_quantiles_by_tag(_clean(spark, tables))
+
+
+# --- stored pages --------------------------------------------------------------
+
+
+def latest_page_fetches(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored response each (crawl run, URL) uses."""
+    from shelfwright.operators import pages as page_ops
+    from shelfwright.sources.tables import read_store_pages
+
+    return page_ops.latest_page_fetches(read_store_pages(spark, tables))
+
+
+def extract_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Game rows of the stored top-sellers listing pages."""
+    from shelfwright.operators import pages as page_ops
+    from shelfwright.sources.tables import read_store_pages
+
+    return page_ops.extract_listing_rows(read_store_pages(spark, tables))
+
+
+def extract_detail_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Extracted fields of the stored game detail pages."""
+    from shelfwright.operators import pages as page_ops
+    from shelfwright.sources.tables import read_store_pages
+
+    return page_ops.extract_detail_fields(read_store_pages(spark, tables))
+
+
+def extract_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Every hyperlink on every usable stored page."""
+    from shelfwright.operators import pages as page_ops
+    from shelfwright.sources.tables import read_store_pages
+
+    return page_ops.extract_links(read_store_pages(spark, tables))
+
+
+# --- the crawl -------------------------------------------------------------------
+
+
+def _crawl(spark: SparkSession, tables: str):
+    from shelfwright.plans.crawl import CrawlPages
+    from shelfwright.sources.tables import read_crawl_runs, read_store_pages
+
+    return CrawlPages(read_store_pages(spark, tables), read_crawl_runs(spark, tables))
+
+
+def seed_pages(spark: SparkSession, tables: str, first: int = 1, last: int = 179) -> DataFrame:
+    """Top-sellers listing URLs each seed template starts from."""
+    from shelfwright.plans import crawl
+    from shelfwright.sources.tables import read_crawl_runs
+
+    return crawl.seed_pages(read_crawl_runs(spark, tables), first, last)
+
+
+def page_fetch_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed, truncated, repeated and late responses per run and page kind."""
+    from shelfwright.plans import crawl
+    from shelfwright.sources.tables import read_crawl_runs, read_store_pages
+
+    return crawl.page_fetch_health(read_store_pages(spark, tables), read_crawl_runs(spark, tables))
+
+
+def parse_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing price texts read as numbers the crawler's way."""
+    from pyspark.sql import functions as F
+
+    from shelfwright.functions.catalog import parse_price
+
+    rows = extract_listing_rows(spark, tables)
+    final = parse_price(F.col("final_price_text"))
+    original = F.coalesce(parse_price(F.col("original_price_text")), final)
+    return rows.select(
+        "crawl_id",
+        "page_no",
+        "row_pos",
+        final.alias("final_price"),
+        original.alias("original_price"),
+        (final.isNotNull() | original.isNotNull()).alias("has_price"),
+    )
+
+
+def description_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail page description nodes joined into one clean line."""
+    from pyspark.sql import functions as F
+
+    from shelfwright.functions.text import join_text_nodes
+
+    rows = extract_detail_fields(spark, tables)
+    return rows.select("crawl_id", "url", join_text_nodes(F.col("description_nodes")).alias("description"))
+
+
+def pick_requirement_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """RAM, storage and CPU lines picked from a detail page's requirements."""
+    from pyspark.sql import functions as F
+
+    from shelfwright.functions import text
+
+    rows = extract_detail_fields(spark, tables)
+    lines = F.coalesce(F.col("requirement_lines"), F.array().cast("array<string>"))
+    return rows.select(
+        "crawl_id",
+        "url",
+        text.first_ram_line(lines).alias("minimum_ram"),
+        text.first_storage_line(lines).alias("minimum_rom"),
+        text.first_cpu_line(lines).alias("minimum_cpu"),
+    )
+
+
+def filter_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing rows whose link stays on the run's allowed domain."""
+    from shelfwright.plans import crawl
+    from shelfwright.sources.tables import read_crawl_runs
+
+    return crawl.filter_domains(extract_listing_rows(spark, tables), read_crawl_runs(spark, tables))
+
+
+def dedupe_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Each game link once per run, at its first listing position."""
+    return _crawl(spark, tables).links()
+
+
+def join_listing_detail(spark: SparkSession, tables: str) -> DataFrame:
+    """Followed links with the fields of their detail page of the same run."""
+    return _crawl(spark, tables).joined()
+
+
+def pages_to_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Raw game records of every crawl run, written to a raw records table."""
+    from shelfwright.session import scratch_path
+
+    records = _crawl(spark, tables).records()
+    path = output or scratch_path(spark, "raw_records")
+    records.write.mode("overwrite").partitionBy("crawl_id").parquet(path)
+    written = spark.read.parquet(path)
+    from shelfwright.plans.crawl import RECORD_COLUMNS
+
+    return written.select(*RECORD_COLUMNS)
+
+
+def crawl_funnel_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows surviving each crawl stage, per run."""
+    from shelfwright.plans import crawl
+
+    return crawl.crawl_funnel_counts(_crawl(spark, tables))
+
+
+def missing_detail_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Followed links whose detail page is missing or failed in their run."""
+    from shelfwright.plans import crawl
+
+    return crawl.missing_detail_pages(_crawl(spark, tables))
+
+
+def unlisted_detail_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Detail pages no followed link of their run points to."""
+    from shelfwright.plans import crawl
+
+    return crawl.unlisted_detail_pages(_crawl(spark, tables))
+
+
+def hash_game_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Stable per-game keys for incremental loads."""
+    from shelfwright.plans import crawl
+
+    return crawl.hash_game_keys(_crawl(spark, tables).links())
+
+
+def price_changes_between_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Charged price changes between consecutive runs listing a game."""
+    from shelfwright.plans import crawl
+
+    return crawl.price_changes_between_runs(_crawl(spark, tables).links())
+
+
+def topseller_rank_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each game's top-sellers rank in every run."""
+    from shelfwright.plans import crawl
+
+    return crawl.topseller_rank_history(_crawl(spark, tables).links())
+
+
+def new_and_dropped_games_per_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Games listed, new and dropped per run."""
+    from shelfwright.plans import crawl
+
+    return crawl.new_and_dropped_games_per_run(_crawl(spark, tables).links())
