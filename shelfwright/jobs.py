@@ -354,3 +354,168 @@ def new_and_dropped_games_per_run(spark: SparkSession, tables: str) -> DataFrame
     from shelfwright.plans import crawl
 
     return crawl.new_and_dropped_games_per_run(_crawl(spark, tables).links())
+
+
+# --- publishing and sinks ------------------------------------------------------------
+
+
+def _docs_records(spark: SparkSession, tables: str) -> DataFrame:
+    from shelfwright.schemas import RAW_COLUMNS
+
+    return read_game_docs(spark, tables).select(*RAW_COLUMNS)
+
+
+def publish_catalog(
+    spark: SparkSession, tables: str, output: str | None = None, on_violation: str = "report"
+) -> DataFrame:
+    """Validate keys, then append the four catalogue tables; returns the violations."""
+    from shelfwright.plans.publish import publish_catalog as publish
+    from shelfwright.session import scratch_path
+    from shelfwright.sinks.catalog_store import ParquetCatalogStore
+
+    store = ParquetCatalogStore(output or scratch_path(spark, "catalog"))
+    return publish(_clean(spark, tables), store, on_violation=on_violation)
+
+
+def publish_raw_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The record collection landed as Parquet partitioned by insert day, read back."""
+    from shelfwright.session import scratch_path
+
+    path = output or scratch_path(spark, "raw_archive")
+    return documents.publish_raw_archive(read_game_docs(spark, tables), path)
+
+
+def write_jsonl(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Append every record to a JSON-lines folder; returns this append read back."""
+    from shelfwright.session import scratch_path
+    from shelfwright.sinks import files
+
+    folder = files.write_jsonl(_docs_records(spark, tables), output or scratch_path(spark, "jsonl"))
+    return files.read_jsonl(spark, folder)
+
+
+def write_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Append every record as headerless CSV; returns this append read back."""
+    from shelfwright.session import scratch_path
+    from shelfwright.sinks import files
+
+    folder = files.write_csv(_docs_records(spark, tables), output or scratch_path(spark, "csv"))
+    return files.read_csv(spark, folder)
+
+
+def write_documents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Insert every record as a new document; returns the inserted documents."""
+    from shelfwright.schemas import RAW_COLUMNS
+    from shelfwright.session import scratch_path
+    from shelfwright.sinks.documents import FileCollection
+
+    collection = FileCollection(output or scratch_path(spark, "documents"))
+    result = collection.insert(_docs_records(spark, tables), fail_on_reject=True)
+    return result.inserted.select(*RAW_COLUMNS)
+
+
+def export_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """CSV export with a header; returns it read back (no rows when nothing was written)."""
+    from shelfwright.session import scratch_path
+    from shelfwright.sinks import files
+
+    path = output or scratch_path(spark, "export_csv")
+    records = _docs_records(spark, tables)
+    if not files.export_csv(records, path):
+        return records.limit(0)
+    return files.read_csv(spark, path, header=True)
+
+
+def export_json_array(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """JSON-array export; returns the elements read back."""
+    from shelfwright.session import scratch_path
+    from shelfwright.sinks import files
+
+    path = output or scratch_path(spark, "export_json")
+    records = _docs_records(spark, tables)
+    if not files.export_json_array(records, path):
+        return records.limit(0)
+    return files.read_json_array(spark, path)
+
+
+def export_feeds(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Both end-of-run feeds (CSV with header, JSON arrays); returns the JSON read back."""
+    from shelfwright.session import materialize, scratch_path
+    from shelfwright.sinks import files
+
+    base = output or scratch_path(spark, "feeds")
+    records = materialize(_docs_records(spark, tables))
+    files.export_csv(records, f"{base}/csv")
+    if not files.export_json_array(records, f"{base}/json"):
+        return records.limit(0)
+    return files.read_json_array(spark, f"{base}/json")
+
+
+def fan_out_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every record to JSON lines, CSV and a document collection, in that order.
+
+    The input is materialised once so the three sinks see the same rows.
+    Records the collection refuses stay in the first two sinks and are
+    returned by the collection as rejects.
+    """
+    from shelfwright.session import materialize, scratch_path
+    from shelfwright.sinks import files
+    from shelfwright.sinks.documents import FileCollection
+
+    base = output or scratch_path(spark, "fan_out")
+    records = materialize(_docs_records(spark, tables))
+    files.write_jsonl(records, f"{base}/jsonl")
+    files.write_csv(records, f"{base}/csv")
+    result = FileCollection(f"{base}/documents").insert(records)
+    result.rejects.write.mode("overwrite").json(f"{base}/rejects")
+    counts = [
+        ("jsonl", files.read_jsonl(spark, f"{base}/jsonl").count()),
+        ("csv", files.read_csv(spark, f"{base}/csv").count()),
+        ("documents", FileCollection(f"{base}/documents").read(spark).count()),
+    ]
+    return spark.createDataFrame(counts, "sink string, n_rows bigint")
+
+
+# --- the crawl, end to end --------------------------------------------------------------
+
+
+def crawl_to_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Stored pages to the four published catalogue tables, every run.
+
+    Raw records are written, cleaned with rows numbered in (crawl_id, url_key)
+    order, then split, validated and published; key violations are reported
+    beside the tables. Returns the clean rows with crawl_id and url_key.
+    """
+    from shelfwright.plans.catalog import number_and_clean
+    from shelfwright.plans.publish import publish_catalog as publish
+    from shelfwright.session import materialize, scratch_path
+    from shelfwright.sinks.catalog_store import ParquetCatalogStore
+
+    base = output or scratch_path(spark, "crawl_catalog")
+    records = _crawl(spark, tables).records()
+    records.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{base}/raw_records")
+    raw = spark.read.parquet(f"{base}/raw_records")
+    clean = materialize(number_and_clean(raw, ["crawl_id", "url_key"], keep=["crawl_id", "url_key"]))
+    violations = publish(clean, ParquetCatalogStore(f"{base}/catalog"), on_violation="report")
+    violations.write.mode("overwrite").parquet(f"{base}/violations")
+    return clean
+
+
+def upsert_latest_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One current record per game, newest run winning, merged by url_key."""
+    from shelfwright.plans import incremental
+    from shelfwright.session import scratch_path
+
+    path = output or scratch_path(spark, "latest_records")
+    state = incremental.merge_latest(None, _crawl(spark, tables).records())
+    state.write.mode("overwrite").parquet(path)
+    return incremental.latest_view(spark.read.parquet(path))
+
+
+def incremental_catalog_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Runs loaded one after another into an append-only catalogue keyed by game_key."""
+    from shelfwright.plans import incremental
+    from shelfwright.session import materialize, scratch_path
+
+    records = materialize(_crawl(spark, tables).records())
+    return incremental.incremental_load(spark, output or scratch_path(spark, "game_catalog"), records)
