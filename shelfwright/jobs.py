@@ -519,3 +519,14 @@ def incremental_catalog_load(spark: SparkSession, tables: str, output: str | Non
 
     records = materialize(_crawl(spark, tables).records())
     return incremental.incremental_load(spark, output or scratch_path(spark, "game_catalog"), records)
+
+
+# --- feeds ----------------------------------------------------------------------------
+
+
+def feed_file_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, valid and bad lines, repeats and lateness of every landed feed file."""
+    from shelfwright.plans import feeds
+    from shelfwright.sources.tables import read_crawl_runs, read_feed_lines
+
+    return feeds.feed_file_report(read_feed_lines(spark, tables), read_crawl_runs(spark, tables))

@@ -79,12 +79,21 @@ class CrawlPages:
     small extracted rows are materialised, so later steps never touch HTML.
     """
 
-    def __init__(self, pages: DataFrame, runs: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT):
+    def __init__(
+        self,
+        pages: DataFrame,
+        runs: DataFrame,
+        layout: StoreLayout = DEFAULT_LAYOUT,
+        parsed: DataFrame | None = None,
+    ):
+        """``pages`` needs the fetch metadata columns; ``html`` only when ``parsed``
+        (rows already extracted by ``parse_pages``) is not given."""
         self.pages = pages
         self.runs = runs
         self.layout = layout
-        parsed = page_ops.keep_latest(page_ops.parse_pages(pages, layout), pages)
-        self.parsed = materialize(parsed)
+        if parsed is None:
+            parsed = page_ops.parse_pages(pages, layout)
+        self.parsed = materialize(page_ops.keep_latest(parsed, pages))
 
     # Listing side ---------------------------------------------------------
     def listing_rows(self) -> DataFrame:
