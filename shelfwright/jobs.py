@@ -530,3 +530,27 @@ def feed_file_report(spark: SparkSession, tables: str) -> DataFrame:
     from shelfwright.sources.tables import read_crawl_runs, read_feed_lines
 
     return feeds.feed_file_report(read_feed_lines(spark, tables), read_crawl_runs(spark, tables))
+
+
+# --- analytics -------------------------------------------------------------------------
+
+
+def studio_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Studios clustered by developer-publisher links."""
+    from shelfwright.plans import analytics
+
+    return analytics.studio_groups(materialize(_clean(spark, tables)))
+
+
+def near_duplicate_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Document pairs with nearly identical descriptions."""
+    from shelfwright.plans import analytics
+
+    return analytics.near_duplicate_descriptions(read_game_docs(spark, tables))
+
+
+def predict_review_bucket(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted reception label where the label is missing or a tiny review count."""
+    from shelfwright.plans import analytics
+
+    return analytics.predict_review_bucket(read_game_docs(spark, tables))
