@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.session import materialize
+
 # Word characters: letters and decimal digits, any script.
 _NON_WORD = r"[^\p{L}\p{Nd}]+"
 
@@ -60,11 +62,17 @@ def near_duplicate_pairs(
     probability above 1 - 1e-7; one at 0.3 does so about 5% of the time, and
     such candidates are removed by the exact check.
     """
-    sets = shingle_sets(docs, id_col, text_col, k, min_words).withColumn(
-        "_fp", F.sha2(F.array_join("shingles", "\u0001"), 256)
+    # Shingle sets, representatives and bands are each written once: every
+    # later step reads them more than once (self-joins on the same input).
+    sets = materialize(
+        shingle_sets(docs, id_col, text_col, k, min_words).withColumn(
+            "_fp", F.sha2(F.array_join("shingles", "\u0001"), 256)
+        )
     )
     members = sets.select("_fp", "id")
-    reps = sets.groupBy("_fp").agg(F.min("id").alias("rep"), F.first("shingles").alias("shingles"))
+    reps = materialize(
+        sets.groupBy("_fp").agg(F.min("id").alias("rep"), F.min_by("shingles", "id").alias("shingles"))
+    )
     # Copies: every pair inside a group of identical sets has similarity 1.
     same = (
         members.alias("a")
@@ -72,7 +80,7 @@ def near_duplicate_pairs(
         .filter(F.col("a.id") < F.col("b.id"))
         .select(F.col("a.id").alias("doc_a"), F.col("b.id").alias("doc_b"), F.lit(1.0).alias("similarity"))
     )
-    banded = minhash_bands(reps.select(F.col("rep").alias("id"), "shingles"), bands, rows)
+    banded = materialize(minhash_bands(reps.select(F.col("rep").alias("id"), "shingles"), bands, rows))
     candidates = (
         banded.alias("x")
         .join(banded.alias("y"), ["band", "bucket"])

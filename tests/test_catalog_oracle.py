@@ -1,7 +1,7 @@
 """The catalogue jobs agree with their reference SQL (DuckDB) on whole tables."""
 
 import pytest
-from conftest import assert_same_rows, duck
+from oracle_helpers import assert_same_rows, duck
 
 from shelfwright import jobs
 from shelfwright.plans import catalog, documents, reports
