@@ -554,3 +554,19 @@ def predict_review_bucket(spark: SparkSession, tables: str) -> DataFrame:
     from shelfwright.plans import analytics
 
     return analytics.predict_review_bucket(read_game_docs(spark, tables))
+
+
+def page_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored listing and detail pages that could not be parsed, with the error."""
+    from shelfwright.operators import pages as page_ops
+    from shelfwright.sources.tables import read_store_pages
+
+    return page_ops.parse_errors(page_ops.parse_pages(read_store_pages(spark, tables)))
+
+
+def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed lines that are not a valid record (first delivery of each line)."""
+    from shelfwright.plans import feeds
+    from shelfwright.sources.tables import read_feed_lines
+
+    return feeds.quarantined(feeds.classify(feeds.first_delivery(read_feed_lines(spark, tables))))
