@@ -140,35 +140,43 @@ def _matches(element: Element, compound: tuple) -> bool:
     )
 
 
-def select(scope: Element, compounds: list[tuple]) -> list[Element]:
-    """Elements under ``scope`` (or ``scope`` itself) matching the chain, in document order.
+def select_many(scope: Element, selectors: dict[str, list[tuple]]) -> dict[str, list[Element]]:
+    """Elements under ``scope`` (or ``scope`` itself) matching each chain, in document order.
 
-    Matching is right to left: an element matching the last compound is kept
-    when its ancestors, nearest first, match the earlier compounds in turn.
-    The walk is iterative, so deeply nested broken markup cannot overflow.
+    One walk serves every selector. Matching is right to left: an element
+    matching a chain's last compound is kept when its ancestors, nearest
+    first, match the earlier compounds in turn. The walk is iterative, so
+    deeply nested broken markup cannot overflow.
     """
-    found: list[Element] = []
-    last, previous = compounds[-1], compounds[:-1]
+    found: dict[str, list[Element]] = {name: [] for name in selectors}
+    chains = list(selectors.items())
     path: list[Element] = []
     stack: list[tuple[Element, int]] = [(scope, 0)]
     while stack:
         element, depth = stack.pop()
         del path[depth:]
-        if _matches(element, last):
-            want = len(previous) - 1
+        for name, compounds in chains:
+            if not _matches(element, compounds[-1]):
+                continue
+            want = len(compounds) - 2
             for ancestor in reversed(path):
                 if want < 0:
                     break
-                if _matches(ancestor, previous[want]):
+                if _matches(ancestor, compounds[want]):
                     want -= 1
             if want < 0:
-                found.append(element)
+                found[name].append(element)
         path.append(element)
         kids = [c for c in element.children if not isinstance(c, str)]
         stack.extend((child, depth + 1) for child in reversed(kids))
     return found
 
 
+def select(scope: Element, compounds: list[tuple]) -> list[Element]:
+    """Elements under ``scope`` (or ``scope`` itself) matching one chain."""
+    return select_many(scope, {"_": compounds})["_"]
+
+
 def first_text(elements: list[Element]) -> str | None:
     """The first text node directly inside any of ``elements``."""
     for element in elements:
@@ -233,17 +241,22 @@ def resolve_link(base: str | None, href: str | None) -> str | None:
         return None
 
 
+_ROW_FIELDS = {k: _C[k] for k in ("name", "released", "original", "final")}
+_DETAIL_FIELDS = {k: _C[k] for k in ("description", "review", "developer", "publisher", "tag", "requirements")}
+
+
 def listing_rows(root: Element, page_url: str) -> list[dict]:
     """One dict per game row of a listing page, row_pos counting from 0."""
     rows = []
     for pos, row in enumerate(select(root, _C["row"])):
+        hits = select_many(row, _ROW_FIELDS)
         rows.append(
             {
                 "row_pos": pos,
-                "name": first_text(select(row, _C["name"])),
-                "release_text": first_text(select(row, _C["released"])),
-                "original_price_text": first_text(select(row, _C["original"])),
-                "final_price_text": first_text(select(row, _C["final"])),
+                "name": first_text(hits["name"]),
+                "release_text": first_text(hits["released"]),
+                "original_price_text": first_text(hits["original"]),
+                "final_price_text": first_text(hits["final"]),
                 "link": resolve_link(page_url, row.attrs.get("href")),
             }
         )
@@ -252,17 +265,18 @@ def listing_rows(root: Element, page_url: str) -> list[dict]:
 
 def detail_fields(root: Element) -> dict:
     """Description nodes, review, studios, first tag and requirement lines of a detail page."""
-    descriptions = select(root, _C["description"])
+    hits = select_many(root, _DETAIL_FIELDS)
+    descriptions = hits["description"]
     if len(descriptions) > 1:
         descriptions = [d for d in descriptions if not _inside_any(d, descriptions)]
     nodes = [t for d in descriptions for t in d.all_texts()]
-    tag = first_text(select(root, _C["tag"]))
-    lines = [t for li in select(root, _C["requirements"]) for t in li.own_texts()]
+    tag = first_text(hits["tag"])
+    lines = [t for li in hits["requirements"] for t in li.own_texts()]
     return {
         "description_nodes": nodes,
-        "review_summary": first_text(select(root, _C["review"])),
-        "developer": first_text(select(root, _C["developer"])),
-        "publisher": first_text(select(root, _C["publisher"])),
+        "review_summary": first_text(hits["review"]),
+        "developer": first_text(hits["developer"]),
+        "publisher": first_text(hits["publisher"]),
         "game_tag": tag.strip() if tag is not None else None,
         "requirement_lines": lines,
     }
@@ -297,12 +311,19 @@ _EMPTY_ROW = {
 
 
 def extract_page(page: dict) -> list[dict]:
-    """Extracted rows of one stored page; a page that fails gives one error row."""
+    """Extracted rows of one stored page; a page that fails gives one error row.
+
+    Every page yields at least one row, so the parsed output alone tells
+    which fetches exist.
+    """
     base = {k: page[k] for k in ("page_id", "crawl_id", "url", "fetched_at", "kind")}
     try:
         root = parse_html(page["html"])
         if page["kind"] == "listing":
-            return [{**base, **_EMPTY_ROW, **row} for row in listing_rows(root, page["url"])]
+            rows = [{**base, **_EMPTY_ROW, **row} for row in listing_rows(root, page["url"])]
+            # A page without game rows still leaves a marker (row_pos NULL), so
+            # the fetch takes part in choosing the latest fetch of its URL.
+            return rows or [{**base, **_EMPTY_ROW}]
         if page["kind"] == "detail":
             return [{**base, **_EMPTY_ROW, **detail_fields(root)}]
         return []

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfwright import schemas
 from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, listing_page_no, page_kind, url_key
 from shelfwright.operators import html as html_ops
+from shelfwright.session import materialize
 
 # Ship the parser with the task closures, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[html_ops.__name__])
@@ -33,28 +34,6 @@ def with_page_kind(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT) -> Da
     return pages.withColumn("kind", page_kind(F.col("url"), layout))
 
 
-def latest_fetch_keys(pages: DataFrame) -> DataFrame:
-    """(crawl_id, url) → page_id and fetched_at of the usable fetch that counts.
-
-    The greatest fetched_at wins, ties to the greatest page_id. Also counts
-    every fetch of the pair (usable or not) as n_fetches. HTML is not read.
-    """
-    candidate = F.when(is_usable(), F.struct("fetched_at", "page_id"))
-    return (
-        pages.select("crawl_id", "url", candidate.alias("_cand"))
-        .groupBy("crawl_id", "url")
-        .agg(F.max("_cand").alias("_win"), F.count(F.lit(1)).alias("n_fetches"))
-        .filter(F.col("_win").isNotNull())
-        .select(
-            "crawl_id",
-            "url",
-            F.col("_win.page_id").alias("page_id"),
-            F.col("_win.fetched_at").alias("fetched_at"),
-            F.col("n_fetches").cast("long").alias("n_fetches"),
-        )
-    )
-
-
 def latest_page_fetches(pages: DataFrame) -> DataFrame:
     """The stored response each (crawl_id, url) uses, with its HTML and fetch count.
 
@@ -110,9 +89,27 @@ def parse_pages(
     )
 
 
-def keep_latest(parsed: DataFrame, pages: DataFrame) -> DataFrame:
-    """Keep parsed rows that come from the fetch that counts for their (crawl_id, url)."""
-    winners = latest_fetch_keys(pages).select("page_id")
+def parse_once(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT, kinds=("listing", "detail")) -> DataFrame:
+    """``parse_pages`` written once to the checkpoint folder.
+
+    Parsed rows are read by both sides of the latest-fetch selection; writing
+    them once (they hold no HTML) keeps the scan and the Python parse to a
+    single pass.
+    """
+    return materialize(parse_pages(pages, layout, kinds))
+
+
+def keep_latest(parsed: DataFrame) -> DataFrame:
+    """Keep parsed rows that come from the fetch that counts for their (crawl_id, url).
+
+    Every usable page of a parsed kind leaves at least one parsed row, so the
+    winners are found from the parsed rows themselves: a partial aggregation
+    of (fetched_at, page_id) per (crawl_id, url), then a semi-join on the
+    unique page_id, which no hot URL can skew. Stored pages are scanned once.
+    """
+    winners = parsed.groupBy("crawl_id", "url").agg(
+        F.max(F.struct("fetched_at", "page_id")).alias("_w")
+    ).select(F.col("_w.page_id").alias("page_id"))
     return parsed.join(winners, "page_id", "left_semi")
 
 
@@ -147,7 +144,7 @@ DETAIL_COLUMNS = [
 
 def listing_rows(parsed: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT, extra: list[str] | None = None) -> DataFrame:
     """Game rows of listing pages from parsed output."""
-    rows = parsed.filter((F.col("kind") == "listing") & F.col("error").isNull())
+    rows = parsed.filter((F.col("kind") == "listing") & F.col("error").isNull() & F.col("row_pos").isNotNull())
     return rows.withColumn("page_no", listing_page_no(F.col("url"), layout)).select(
         *LISTING_COLUMNS, *(extra or [])
     )
@@ -161,13 +158,13 @@ def detail_rows(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def extract_listing_rows(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per game entry of the listing pages that count."""
-    parsed = keep_latest(parse_pages(pages, layout, kinds=("listing",)), pages)
+    parsed = keep_latest(parse_once(pages, layout, kinds=("listing",)))
     return listing_rows(parsed, layout)
 
 
 def extract_detail_fields(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per detail page that counts, with its extracted fields."""
-    parsed = keep_latest(parse_pages(pages, layout, kinds=("detail",)), pages)
+    parsed = keep_latest(parse_once(pages, layout, kinds=("detail",)))
     return detail_rows(parsed)
 
 

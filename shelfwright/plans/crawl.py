@@ -86,14 +86,14 @@ class CrawlPages:
         layout: StoreLayout = DEFAULT_LAYOUT,
         parsed: DataFrame | None = None,
     ):
-        """``pages`` needs the fetch metadata columns; ``html`` only when ``parsed``
-        (rows already extracted by ``parse_pages``) is not given."""
+        """``parsed`` may hold rows already extracted by ``parse_pages``;
+        otherwise ``pages`` is parsed here. ``pages`` is read again only by
+        reports on failed fetches."""
         self.pages = pages
         self.runs = runs
         self.layout = layout
-        if parsed is None:
-            parsed = page_ops.parse_pages(pages, layout)
-        self.parsed = materialize(page_ops.keep_latest(parsed, pages))
+        parsed = page_ops.parse_once(pages, layout) if parsed is None else materialize(parsed)
+        self.parsed = materialize(page_ops.keep_latest(parsed))
 
     # Listing side ---------------------------------------------------------
     def listing_rows(self) -> DataFrame:
