@@ -104,3 +104,13 @@ def sequence_id(text: Column, seq: Column, width: int = 10) -> Column:
     """
     joined = F.concat(F.substring(text, 1, 2), seq.cast("string"))
     return F.substring(joined, -width, width)
+
+
+def fill_original_price(original: Column, final: Column) -> Column:
+    """A missing original price takes the charged price; never the reverse."""
+    return F.coalesce(original, final)
+
+
+def default_review(c: Column, placeholder: str = "Mix") -> Column:
+    """A missing review label becomes the crawler's placeholder."""
+    return F.coalesce(c, F.lit(placeholder))

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from shelfwright import schemas
 from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, listing_page_no, page_kind, url_key
@@ -176,3 +177,47 @@ def extract_links(pages: DataFrame) -> DataFrame:
         lambda batches: html_ops.link_batches(batches, arrow_schema), schemas.PAGE_LINKS
     )
     return links.filter(F.col("error").isNull()).drop("error")
+
+
+# --- general extractors with caller-supplied rules ------------------------------------
+
+
+def _rule_schema(prefix: list, fields: dict, many: set) -> StructType:
+    extra = [
+        StructField(name, ArrayType(StringType()) if name in many else StringType()) for name in fields
+    ]
+    return StructType(prefix + extra + [StructField("error", StringType())])
+
+
+def extract_rows(
+    pages: DataFrame, row_selector: str, fields: dict[str, str], many=(), links=()
+) -> DataFrame:
+    """One row per element matching ``row_selector`` on each page, fields scoped to it.
+
+    ``fields`` maps output names to rules (``'sel::text'``, ``'sel *::text'``,
+    ``'sel::attr(name)'``); a field takes its first value, or every value if
+    named in ``many``; names in ``links`` are resolved against the page URL.
+    Columns: page_id, url, row_pos, the fields, error.
+    """
+    compiled = {name: html_ops.compile_rule(rule) for name, rule in fields.items()}
+    row_rule = html_ops.compile_selector(row_selector)
+    schema = _rule_schema(
+        [StructField("page_id", LongType()), StructField("url", StringType()), StructField("row_pos", IntegerType())],
+        fields, set(many),
+    )
+    arrow_schema = to_arrow_schema(schema)
+    many_set, link_set = frozenset(many), frozenset(links)
+    return _spread(pages.select("page_id", "url", "html").filter(F.col("html").isNotNull())).mapInArrow(
+        lambda b: html_ops.rows_batches(b, arrow_schema, row_rule, compiled, many_set, link_set), schema
+    )
+
+
+def extract_fields(pages: DataFrame, fields: dict[str, str], many=(), links=()) -> DataFrame:
+    """One row per page with each rule's first value (or all values if named in ``many``)."""
+    compiled = {name: html_ops.compile_rule(rule) for name, rule in fields.items()}
+    schema = _rule_schema([StructField("page_id", LongType()), StructField("url", StringType())], fields, set(many))
+    arrow_schema = to_arrow_schema(schema)
+    many_set, link_set = frozenset(many), frozenset(links)
+    return _spread(pages.select("page_id", "url", "html").filter(F.col("html").isNotNull())).mapInArrow(
+        lambda b: html_ops.fields_batches(b, arrow_schema, compiled, many_set, link_set), schema
+    )

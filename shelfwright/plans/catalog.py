@@ -165,7 +165,7 @@ def split_catalog(clean: DataFrame) -> dict[str, DataFrame]:
     return {name: clean.select(*cols) for name, cols in schemas.CATALOG_TABLES.items()}
 
 
-# Reference SQL (DuckDB dialect) for the clean catalogue, over a view named
+# Equivalent DuckDB SQL for the clean catalogue, over a view named
 # game_docs. Tests compare the Spark job with it.
 CLEAN_CATALOG_SQL = r"""
 WITH scrubbed AS (
@@ -213,7 +213,7 @@ WHERE minimum_ram_GB IS NOT NULL AND minimum_rom_GB IS NOT NULL
 
 _SCRUB = r"regexp_replace({c}, '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g')"
 
-# Reference SQL (DuckDB) for the per-document rules, over the game_docs view.
+# Equivalent DuckDB SQL for the per-document rules, over the game_docs view.
 SCRUB_TEXT_SQL = "SELECT doc_id, " + ", ".join(
     _SCRUB.format(c=c) + f" AS {c}" for c in SCRUBBED_COLUMNS
 ) + " FROM game_docs"

@@ -15,6 +15,7 @@ from shelfwright.functions import catalog as rules
 from shelfwright.functions.text import first_cpu_line, first_ram_line, first_storage_line, join_text_nodes, strip_text
 from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, host_in_domain, page_kind, url_key
 from shelfwright.operators import pages as page_ops
+from shelfwright.operators.filters import require_any_price, require_fields
 from shelfwright.operators.sequence import with_sequence
 from shelfwright.session import materialize
 
@@ -199,10 +200,10 @@ def raw_fields(joined: DataFrame) -> DataFrame:
         "name",
         F.coalesce(strip_text(F.col("release_text")), F.lit("")).alias("release_date"),
         final.alias("final_price_number_discount"),
-        F.coalesce(rules.parse_price(F.col("original_price_text")), final).alias(
+        rules.fill_original_price(rules.parse_price(F.col("original_price_text")), final).alias(
             "final_price_number_original"
         ),
-        F.coalesce(F.col("review_summary"), F.lit("Mix")).alias("review_summary"),
+        rules.default_review(F.col("review_summary")).alias("review_summary"),
         "developer",
         "publisher",
         join_text_nodes(F.col("description_nodes")).alias("description"),
@@ -229,8 +230,7 @@ def has_price() -> F.Column:
 
 def raw_records(joined: DataFrame) -> DataFrame:
     """Raw game records: field rules, then the completeness and price checks."""
-    fields = raw_fields(joined)
-    return fields.filter(is_complete(fields) & has_price()).select(*RECORD_COLUMNS)
+    return require_any_price(require_fields(raw_fields(joined))).select(*RECORD_COLUMNS)
 
 
 # --- run reports ---------------------------------------------------------------

@@ -89,7 +89,7 @@ def publish_raw_archive(docs: DataFrame, path: str) -> DataFrame:
     return archived.select("doc_id", "insert_day", *schemas.RAW_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the game_docs view.
+# Equivalent DuckDB SQL over the game_docs view, an independent check used by tests.
 DEDUPE_DOCUMENTS_SQL = """
 SELECT min(doc_id) AS doc_id, max(doc_id) AS last_doc_id, count(*) AS n_copies,
   name, release_date, final_price_number_discount, final_price_number_original, review_summary,

@@ -180,7 +180,7 @@ def approx_price_quantiles_by_tag(clean: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-# Reference SQL (DuckDB) for each report, over the clean catalogue built from
+# Equivalent DuckDB SQL for each report, over the clean catalogue built from
 # the game_docs view. Tests compare the Spark jobs with it.
 def _over_clean(body: str) -> str:
     from shelfwright.plans.catalog import CLEAN_CATALOG_SQL

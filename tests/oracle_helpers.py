@@ -1,4 +1,4 @@
-"""Shared helpers for comparing Spark results with reference SQL."""
+"""Shared helpers for comparing Spark results with equivalent DuckDB SQL."""
 
 import datetime as dt
 import math

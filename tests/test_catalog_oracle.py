@@ -1,4 +1,4 @@
-"""The catalogue jobs agree with their reference SQL (DuckDB) on whole tables."""
+"""The catalogue jobs agree with equivalent DuckDB SQL on whole tables."""
 
 import pytest
 from oracle_helpers import assert_same_rows, duck
@@ -34,7 +34,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, sql):
+def test_matches_equivalent_sql(spark, tables, name, sql):
     df = getattr(jobs, name)(spark, tables)
     assert_same_rows(df.collect(), duck(tables).execute(sql).fetchall(), df.columns)
 
@@ -42,7 +42,7 @@ def test_matches_reference_sql(spark, tables, name, sql):
 @pytest.mark.parametrize(
     "name,sql", [c for c in CASES if c[0] in ("clean_catalog", "check_primary_key", "dedupe_documents", "studio_roles")]
 )
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_tables, name, sql):
     df = getattr(jobs, name)(spark, odd_tables)
     assert_same_rows(df.collect(), duck(odd_tables).execute(sql).fetchall(), df.columns)
 
