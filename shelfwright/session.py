@@ -35,13 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Later actions read the written copy, so non-deterministic steps are not
-    re-run and a lost executor does not force recomputing the lineage.
+    re-run and a lost executor does not force recomputing the lineage. A
+    written table is computed exactly once (an eager ``checkpoint()`` runs
+    its plan twice unless cached) and later reads prune columns and push
+    filters down.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = _join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
