@@ -8,10 +8,23 @@ output folder from ``spark.checkpoint.dir`` unless one is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shelfwright.plans import catalog, documents, reports
-from shelfwright.session import materialize
-from shelfwright.sources.tables import read_game_docs
+from pyspark.sql import functions as F
+
+from shelfwright.functions import text
+from shelfwright.functions.catalog import parse_price
+from shelfwright.functions.text import join_text_nodes
+from shelfwright.operators import pages as page_ops
+from shelfwright.operators.integrity import foreign_key_violations, primary_key_violations, union_all
+from shelfwright.plans import analytics, catalog, crawl, documents, feeds, incremental, reports
+from shelfwright.plans.catalog import number_and_clean
+from shelfwright.plans.crawl import RECORD_COLUMNS, CrawlPages
+from shelfwright.plans.publish import publish_catalog as publish
+from shelfwright.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_COLUMNS
+from shelfwright.session import materialize, scratch_path
+from shelfwright.sinks import files
+from shelfwright.sinks.catalog_store import ParquetCatalogStore
+from shelfwright.sinks.documents import FileCollection
+from shelfwright.sources.tables import read_crawl_runs, read_feed_lines, read_game_docs, read_store_pages
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,9 +86,6 @@ def system_requirements_slice(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated or NULL keys of games.game_id and game_companies.publisher_id."""
-    from shelfwright.operators.integrity import primary_key_violations, union_all
-    from shelfwright.schemas import PRIMARY_KEYS
-
     split = catalog.split_catalog(materialize(_clean(spark, tables)))
     found = union_all([primary_key_violations(split[t], k, t) for t, k in PRIMARY_KEYS.items()])
     return found.select("table_name", "key", "reason", "n_rows")
@@ -83,9 +93,6 @@ def check_primary_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, tables: str) -> DataFrame:
     """Child rows whose game_id has no parent row in games."""
-    from shelfwright.operators.integrity import foreign_key_violations, union_all
-    from shelfwright.schemas import FOREIGN_KEYS
-
     split = catalog.split_catalog(materialize(_clean(spark, tables)))
     found = union_all(
         [foreign_key_violations(split[t], split["games"], k, t) for t, k in FOREIGN_KEYS.items()]
@@ -174,33 +181,21 @@ def approx_price_quantiles_by_tag(spark: SparkSession, tables: str) -> DataFrame
 
 def latest_page_fetches(spark: SparkSession, tables: str) -> DataFrame:
     """The stored response each (crawl run, URL) uses."""
-    from shelfwright.operators import pages as page_ops
-    from shelfwright.sources.tables import read_store_pages
-
     return page_ops.latest_page_fetches(read_store_pages(spark, tables))
 
 
 def extract_listing_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Game rows of the stored top-sellers listing pages."""
-    from shelfwright.operators import pages as page_ops
-    from shelfwright.sources.tables import read_store_pages
-
     return page_ops.extract_listing_rows(read_store_pages(spark, tables))
 
 
 def extract_detail_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Extracted fields of the stored game detail pages."""
-    from shelfwright.operators import pages as page_ops
-    from shelfwright.sources.tables import read_store_pages
-
     return page_ops.extract_detail_fields(read_store_pages(spark, tables))
 
 
 def extract_links(spark: SparkSession, tables: str) -> DataFrame:
     """Every hyperlink on every usable stored page."""
-    from shelfwright.operators import pages as page_ops
-    from shelfwright.sources.tables import read_store_pages
-
     return page_ops.extract_links(read_store_pages(spark, tables))
 
 
@@ -208,33 +203,22 @@ def extract_links(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _crawl(spark: SparkSession, tables: str):
-    from shelfwright.plans.crawl import CrawlPages
-    from shelfwright.sources.tables import read_crawl_runs, read_store_pages
 
     return CrawlPages(read_store_pages(spark, tables), read_crawl_runs(spark, tables))
 
 
 def seed_pages(spark: SparkSession, tables: str, first: int = 1, last: int = 179) -> DataFrame:
     """Top-sellers listing URLs each seed template starts from."""
-    from shelfwright.plans import crawl
-    from shelfwright.sources.tables import read_crawl_runs
-
     return crawl.seed_pages(read_crawl_runs(spark, tables), first, last)
 
 
 def page_fetch_health(spark: SparkSession, tables: str) -> DataFrame:
     """Failed, truncated, repeated and late responses per run and page kind."""
-    from shelfwright.plans import crawl
-    from shelfwright.sources.tables import read_crawl_runs, read_store_pages
-
     return crawl.page_fetch_health(read_store_pages(spark, tables), read_crawl_runs(spark, tables))
 
 
 def parse_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Listing price texts read as numbers the crawler's way."""
-    from pyspark.sql import functions as F
-
-    from shelfwright.functions.catalog import parse_price
 
     rows = extract_listing_rows(spark, tables)
     final = parse_price(F.col("final_price_text"))
@@ -251,9 +235,6 @@ def parse_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
 
 def description_text(spark: SparkSession, tables: str) -> DataFrame:
     """Detail page description nodes joined into one clean line."""
-    from pyspark.sql import functions as F
-
-    from shelfwright.functions.text import join_text_nodes
 
     rows = extract_detail_fields(spark, tables)
     return rows.select("crawl_id", "url", join_text_nodes(F.col("description_nodes")).alias("description"))
@@ -261,9 +242,6 @@ def description_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def pick_requirement_lines(spark: SparkSession, tables: str) -> DataFrame:
     """RAM, storage and CPU lines picked from a detail page's requirements."""
-    from pyspark.sql import functions as F
-
-    from shelfwright.functions import text
 
     rows = extract_detail_fields(spark, tables)
     lines = F.coalesce(F.col("requirement_lines"), F.array().cast("array<string>"))
@@ -278,9 +256,6 @@ def pick_requirement_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, tables: str) -> DataFrame:
     """Listing rows whose link stays on the run's allowed domain."""
-    from shelfwright.plans import crawl
-    from shelfwright.sources.tables import read_crawl_runs
-
     return crawl.filter_domains(extract_listing_rows(spark, tables), read_crawl_runs(spark, tables))
 
 
@@ -296,63 +271,46 @@ def join_listing_detail(spark: SparkSession, tables: str) -> DataFrame:
 
 def pages_to_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Raw game records of every crawl run, written to a raw records table."""
-    from shelfwright.session import scratch_path
-
     records = _crawl(spark, tables).records()
     path = output or scratch_path(spark, "raw_records")
     records.write.mode("overwrite").partitionBy("crawl_id").parquet(path)
     written = spark.read.parquet(path)
-    from shelfwright.plans.crawl import RECORD_COLUMNS
 
     return written.select(*RECORD_COLUMNS)
 
 
 def crawl_funnel_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows surviving each crawl stage, per run."""
-    from shelfwright.plans import crawl
-
     return crawl.crawl_funnel_counts(_crawl(spark, tables))
 
 
 def missing_detail_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Followed links whose detail page is missing or failed in their run."""
-    from shelfwright.plans import crawl
-
     return crawl.missing_detail_pages(_crawl(spark, tables))
 
 
 def unlisted_detail_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Detail pages no followed link of their run points to."""
-    from shelfwright.plans import crawl
-
     return crawl.unlisted_detail_pages(_crawl(spark, tables))
 
 
 def hash_game_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Stable per-game keys for incremental loads."""
-    from shelfwright.plans import crawl
-
     return crawl.hash_game_keys(_crawl(spark, tables).links())
 
 
 def price_changes_between_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Charged price changes between consecutive runs listing a game."""
-    from shelfwright.plans import crawl
-
     return crawl.price_changes_between_runs(_crawl(spark, tables).links())
 
 
 def topseller_rank_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each game's top-sellers rank in every run."""
-    from shelfwright.plans import crawl
-
     return crawl.topseller_rank_history(_crawl(spark, tables).links())
 
 
 def new_and_dropped_games_per_run(spark: SparkSession, tables: str) -> DataFrame:
     """Games listed, new and dropped per run."""
-    from shelfwright.plans import crawl
-
     return crawl.new_and_dropped_games_per_run(_crawl(spark, tables).links())
 
 
@@ -360,7 +318,6 @@ def new_and_dropped_games_per_run(spark: SparkSession, tables: str) -> DataFrame
 
 
 def _docs_records(spark: SparkSession, tables: str) -> DataFrame:
-    from shelfwright.schemas import RAW_COLUMNS
 
     return read_game_docs(spark, tables).select(*RAW_COLUMNS)
 
@@ -369,46 +326,30 @@ def publish_catalog(
     spark: SparkSession, tables: str, output: str | None = None, on_violation: str = "report"
 ) -> DataFrame:
     """Validate keys, then append the four catalogue tables; returns the violations."""
-    from shelfwright.plans.publish import publish_catalog as publish
-    from shelfwright.session import scratch_path
-    from shelfwright.sinks.catalog_store import ParquetCatalogStore
-
     store = ParquetCatalogStore(output or scratch_path(spark, "catalog"))
     return publish(_clean(spark, tables), store, on_violation=on_violation)
 
 
 def publish_raw_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The record collection landed as Parquet partitioned by insert day, read back."""
-    from shelfwright.session import scratch_path
-
     path = output or scratch_path(spark, "raw_archive")
     return documents.publish_raw_archive(read_game_docs(spark, tables), path)
 
 
 def write_jsonl(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Append every record to a JSON-lines folder; returns this append read back."""
-    from shelfwright.session import scratch_path
-    from shelfwright.sinks import files
-
     folder = files.write_jsonl(_docs_records(spark, tables), output or scratch_path(spark, "jsonl"))
     return files.read_jsonl(spark, folder)
 
 
 def write_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Append every record as headerless CSV; returns this append read back."""
-    from shelfwright.session import scratch_path
-    from shelfwright.sinks import files
-
     folder = files.write_csv(_docs_records(spark, tables), output or scratch_path(spark, "csv"))
     return files.read_csv(spark, folder)
 
 
 def write_documents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Insert every record as a new document; returns the inserted documents."""
-    from shelfwright.schemas import RAW_COLUMNS
-    from shelfwright.session import scratch_path
-    from shelfwright.sinks.documents import FileCollection
-
     collection = FileCollection(output or scratch_path(spark, "documents"))
     result = collection.insert(_docs_records(spark, tables), fail_on_reject=True)
     return result.inserted.select(*RAW_COLUMNS)
@@ -416,9 +357,6 @@ def write_documents(spark: SparkSession, tables: str, output: str | None = None)
 
 def export_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """CSV export with a header; returns it read back (no rows when nothing was written)."""
-    from shelfwright.session import scratch_path
-    from shelfwright.sinks import files
-
     path = output or scratch_path(spark, "export_csv")
     records = _docs_records(spark, tables)
     if not files.export_csv(records, path):
@@ -428,9 +366,6 @@ def export_csv(spark: SparkSession, tables: str, output: str | None = None) -> D
 
 def export_json_array(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """JSON-array export; returns the elements read back."""
-    from shelfwright.session import scratch_path
-    from shelfwright.sinks import files
-
     path = output or scratch_path(spark, "export_json")
     records = _docs_records(spark, tables)
     if not files.export_json_array(records, path):
@@ -440,9 +375,6 @@ def export_json_array(spark: SparkSession, tables: str, output: str | None = Non
 
 def export_feeds(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Both end-of-run feeds (CSV with header, JSON arrays); returns the JSON read back."""
-    from shelfwright.session import materialize, scratch_path
-    from shelfwright.sinks import files
-
     base = output or scratch_path(spark, "feeds")
     records = materialize(_docs_records(spark, tables))
     files.export_csv(records, f"{base}/csv")
@@ -458,10 +390,6 @@ def fan_out_records(spark: SparkSession, tables: str, output: str | None = None)
     Records the collection refuses stay in the first two sinks and are
     returned by the collection as rejects.
     """
-    from shelfwright.session import materialize, scratch_path
-    from shelfwright.sinks import files
-    from shelfwright.sinks.documents import FileCollection
-
     base = output or scratch_path(spark, "fan_out")
     records = materialize(_docs_records(spark, tables))
     files.write_jsonl(records, f"{base}/jsonl")
@@ -486,11 +414,6 @@ def crawl_to_catalog(spark: SparkSession, tables: str, output: str | None = None
     order, then split, validated and published; key violations are reported
     beside the tables. Returns the clean rows with crawl_id and url_key.
     """
-    from shelfwright.plans.catalog import number_and_clean
-    from shelfwright.plans.publish import publish_catalog as publish
-    from shelfwright.session import materialize, scratch_path
-    from shelfwright.sinks.catalog_store import ParquetCatalogStore
-
     base = output or scratch_path(spark, "crawl_catalog")
     records = _crawl(spark, tables).records()
     records.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{base}/raw_records")
@@ -503,9 +426,6 @@ def crawl_to_catalog(spark: SparkSession, tables: str, output: str | None = None
 
 def upsert_latest_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One current record per game, newest run winning, merged by url_key."""
-    from shelfwright.plans import incremental
-    from shelfwright.session import scratch_path
-
     path = output or scratch_path(spark, "latest_records")
     state = incremental.merge_latest(None, _crawl(spark, tables).records())
     state.write.mode("overwrite").parquet(path)
@@ -514,9 +434,6 @@ def upsert_latest_records(spark: SparkSession, tables: str, output: str | None =
 
 def incremental_catalog_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Runs loaded one after another into an append-only catalogue keyed by game_key."""
-    from shelfwright.plans import incremental
-    from shelfwright.session import materialize, scratch_path
-
     records = materialize(_crawl(spark, tables).records())
     return incremental.incremental_load(spark, output or scratch_path(spark, "game_catalog"), records)
 
@@ -526,9 +443,6 @@ def incremental_catalog_load(spark: SparkSession, tables: str, output: str | Non
 
 def feed_file_report(spark: SparkSession, tables: str) -> DataFrame:
     """Lines, valid and bad lines, repeats and lateness of every landed feed file."""
-    from shelfwright.plans import feeds
-    from shelfwright.sources.tables import read_crawl_runs, read_feed_lines
-
     return feeds.feed_file_report(read_feed_lines(spark, tables), read_crawl_runs(spark, tables))
 
 
@@ -537,36 +451,24 @@ def feed_file_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def studio_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Studios clustered by developer-publisher links."""
-    from shelfwright.plans import analytics
-
     return analytics.studio_groups(materialize(_clean(spark, tables)))
 
 
 def near_duplicate_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     """Document pairs with nearly identical descriptions."""
-    from shelfwright.plans import analytics
-
     return analytics.near_duplicate_descriptions(read_game_docs(spark, tables))
 
 
 def predict_review_bucket(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted reception label where the label is missing or a tiny review count."""
-    from shelfwright.plans import analytics
-
     return analytics.predict_review_bucket(read_game_docs(spark, tables))
 
 
 def page_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
     """Stored listing and detail pages that could not be parsed, with the error."""
-    from shelfwright.operators import pages as page_ops
-    from shelfwright.sources.tables import read_store_pages
-
     return page_ops.parse_errors(page_ops.parse_pages(read_store_pages(spark, tables)))
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Feed lines that are not a valid record (first delivery of each line)."""
-    from shelfwright.plans import feeds
-    from shelfwright.sources.tables import read_feed_lines
-
     return feeds.quarantined(feeds.classify(feeds.first_delivery(read_feed_lines(spark, tables))))
