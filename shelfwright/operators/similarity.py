@@ -2,9 +2,15 @@
 
 Documents with exactly the same shingle set are grouped first (a hash
 aggregation), so copies never flood the candidate search; only one
-representative per distinct set takes part in banding. Candidate pairs from
-shared bands get their exact Jaccard index, so reported similarities are
-exact, and pairs below the threshold are dropped.
+representative per distinct set (its smallest id) takes part in banding.
+Candidate pairs from shared bands get their exact Jaccard index, so reported
+similarities are exact, and pairs below the threshold are dropped.
+
+The output stays linear in the number of documents: each copy is paired with
+its group's representative (similarity 1), and near-duplicate groups are
+paired through their representatives. Every pair of near-duplicate documents
+is connected through these links, but the pairs inside a group of copies
+are not listed one by one, which would be quadratic in the group's size.
 """
 
 from __future__ import annotations
@@ -56,7 +62,7 @@ def near_duplicate_pairs(
     bands: int = 20,
     rows: int = 5,
 ) -> DataFrame:
-    """Pairs (doc_a < doc_b) whose shingle sets have Jaccard index >= ``threshold``.
+    """Linked pairs (doc_a < doc_b) of documents whose shingle sets have Jaccard index >= ``threshold``.
 
     With 20 bands of 5 rows a pair at similarity 0.9 shares a band with
     probability above 1 - 1e-7; one at 0.3 does so about 5% of the time, and
@@ -73,12 +79,11 @@ def near_duplicate_pairs(
     reps = materialize(
         sets.groupBy("_fp").agg(F.min("id").alias("rep"), F.min_by("shingles", "id").alias("shingles"))
     )
-    # Copies: every pair inside a group of identical sets has similarity 1.
-    same = (
-        members.alias("a")
-        .join(members.alias("b"), "_fp")
-        .filter(F.col("a.id") < F.col("b.id"))
-        .select(F.col("a.id").alias("doc_a"), F.col("b.id").alias("doc_b"), F.lit(1.0).alias("similarity"))
+    # Copies: each document is linked to its group's representative.
+    copies = (
+        members.join(reps.select("_fp", "rep"), "_fp")
+        .filter(F.col("id") != F.col("rep"))
+        .select(F.col("rep").alias("doc_a"), F.col("id").alias("doc_b"), F.lit(1.0).alias("similarity"))
     )
     banded = materialize(minhash_bands(reps.select(F.col("rep").alias("id"), "shingles"), bands, rows))
     candidates = (
@@ -88,22 +93,12 @@ def near_duplicate_pairs(
         .select(F.col("x.id").alias("rep_a"), F.col("y.id").alias("rep_b"))
         .distinct()
     )
-    rep_sets = reps.select("rep", "_fp", "shingles")
-    scored = (
-        candidates.join(rep_sets.withColumnsRenamed({"rep": "rep_a", "_fp": "fp_a", "shingles": "s_a"}), "rep_a")
-        .join(rep_sets.withColumnsRenamed({"rep": "rep_b", "_fp": "fp_b", "shingles": "s_b"}), "rep_b")
+    rep_sets = reps.select("rep", "shingles")
+    near = (
+        candidates.join(rep_sets.withColumnsRenamed({"rep": "rep_a", "shingles": "s_a"}), "rep_a")
+        .join(rep_sets.withColumnsRenamed({"rep": "rep_b", "shingles": "s_b"}), "rep_b")
         .withColumn("similarity", jaccard(F.col("s_a"), F.col("s_b")))
         .filter(F.col("similarity") >= threshold)
-        .select("fp_a", "fp_b", "similarity")
-    )
-    # Expand representative pairs to every member of both groups.
-    across = (
-        scored.join(members.withColumnsRenamed({"_fp": "fp_a", "id": "id_a"}), "fp_a")
-        .join(members.withColumnsRenamed({"_fp": "fp_b", "id": "id_b"}), "fp_b")
-        .select(
-            F.least("id_a", "id_b").alias("doc_a"),
-            F.greatest("id_a", "id_b").alias("doc_b"),
-            "similarity",
-        )
+        .select(F.col("rep_a").alias("doc_a"), F.col("rep_b").alias("doc_b"), "similarity")
     )
-    return same.unionByName(across)
+    return copies.unionByName(near)

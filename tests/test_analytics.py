@@ -67,14 +67,26 @@ def test_near_duplicates_against_all_pairs(spark, tables):
     sets = {k: v for k, v in sets.items() if v}
     exact = {}
     for a, b in combinations(sorted(sets), 2):
-        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        exact[(a, b)] = j
+        exact[(a, b)] = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    # Representative of a group of identical sets: its smallest id.
+    rep = {}
+    for doc in sorted(sets):
+        rep.setdefault(frozenset(sets[doc]), doc)
+    rep_of = {doc: rep[frozenset(sets[doc])] for doc in sets}
     got = {(r.doc_a, r.doc_b): r.similarity for r in jobs.near_duplicate_descriptions(spark, tables).collect()}
-    must = {p for p, j in exact.items() if j >= 0.9}
-    assert must <= set(got)
+    for (a, b), j in exact.items():
+        if j < 0.9:
+            continue
+        ra, rb = sorted((rep_of[a], rep_of[b]))
+        if ra == rb:
+            assert all(d == ra or (ra, d) in got for d in (a, b))
+        else:
+            assert (ra, rb) in got
+            assert all(d == rep_of[d] or (rep_of[d], d) in got for d in (a, b))
     for pair, sim in got.items():
         assert exact[pair] >= 0.7
         assert abs(exact[pair] - sim) <= 0.05
+    assert len(got) <= len(sets) + sum(1 for j in exact.values() if j >= 0.7)
 
 
 def test_near_duplicates_on_odd_rows(spark):
@@ -85,7 +97,7 @@ def test_near_duplicates_on_odd_rows(spark):
     df = spark.createDataFrame(rows, "doc_id string, description string")
     got = {(r.doc_a, r.doc_b): r.similarity for r in near_duplicate_pairs(df, "doc_id", "description").collect()}
     assert got[("a", "b")] == 1.0
-    assert ("a", "c") in got and ("b", "c") in got
+    assert ("a", "c") in got and ("b", "c") not in got
     assert all("d" not in p and "e" not in p and "f" not in p for p in got)
 
 
