@@ -243,13 +243,17 @@ def crawl_funnel_counts(crawl: CrawlPages) -> DataFrame:
         return df.groupBy("crawl_id").agg(F.count(F.lit(1)).cast("long").alias(name))
 
     fields = raw_fields(crawl.joined())
-    complete = fields.filter(is_complete(fields))
+    complete = is_complete(fields)
+    # One aggregation over the joined rows yields the last three stages.
+    detail_stages = fields.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n_with_detail"),
+        F.count_if(complete).cast("long").alias("n_complete"),
+        F.count_if(complete & has_price()).cast("long").alias("n_records"),
+    )
     stages = [
         per_run(crawl.in_domain(), "n_in_domain"),
         per_run(crawl.links(), "n_links"),
-        per_run(fields, "n_with_detail"),
-        per_run(complete, "n_complete"),
-        per_run(complete.filter(has_price()), "n_records"),
+        detail_stages,
     ]
     out = per_run(crawl.listing_rows(), "n_listing_rows")
     for stage in stages:
