@@ -221,3 +221,17 @@ def extract_fields(pages: DataFrame, fields: dict[str, str], many=(), links=())
     return _spread(pages.select("page_id", "url", "html").filter(F.col("html").isNotNull())).mapInArrow(
         lambda b: html_ops.fields_batches(b, arrow_schema, compiled, many_set, link_set), schema
     )
+
+
+# Equivalent DuckDB SQL over the store_pages view, an independent check used by tests.
+LATEST_PAGE_FETCHES_SQL = """
+SELECT crawl_id, url, w.page_id AS page_id, w.fetched_at AS fetched_at, w.html AS html, n_fetches
+FROM (
+  SELECT crawl_id, url,
+    max_by({'page_id': page_id, 'fetched_at': fetched_at, 'html': html},
+           {'fetched_at': fetched_at, 'page_id': page_id})
+      FILTER (WHERE status = 200 AND html IS NOT NULL) AS w,
+    count(*) AS n_fetches
+  FROM store_pages GROUP BY crawl_id, url)
+WHERE w IS NOT NULL
+"""

@@ -409,3 +409,11 @@ def page_fetch_health(pages: DataFrame, runs: DataFrame, layout: StoreLayout = D
         "n_late",
     )
 
+
+
+# Equivalent DuckDB SQL over the crawl_runs view, an independent check used by tests.
+SEED_PAGES_SQL = """
+SELECT seed_template, CAST(p AS INTEGER) AS page_no,
+  replace(seed_template, '{page}', CAST(p AS VARCHAR)) AS url
+FROM (SELECT DISTINCT seed_template FROM crawl_runs) t, range(1, 180) r(p)
+"""

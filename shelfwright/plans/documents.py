@@ -112,3 +112,12 @@ SELECT doc_id, to_timestamp(('0x' || substr(doc_id, 1, 8))::BIGINT) AS inserted_
     CASE WHEN game_tag IS NULL THEN 'no_tag' END], lambda x: x IS NOT NULL)) AS problems
 FROM game_docs
 """
+
+PUBLISH_RAW_ARCHIVE_SQL = """
+SELECT doc_id,
+  CAST(DATE '1970-01-01' + CAST(floor(('0x' || substr(doc_id, 1, 8))::BIGINT / 86400) AS INTEGER) AS DATE)
+    AS insert_day,
+  name, release_date, final_price_number_discount, final_price_number_original, review_summary,
+  developer, publisher, description, game_tag, minimum_ram, minimum_rom, minimum_cpu
+FROM game_docs
+"""

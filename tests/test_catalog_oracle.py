@@ -4,7 +4,9 @@ import pytest
 from oracle_helpers import assert_same_rows, duck
 
 from shelfwright import jobs
-from shelfwright.plans import catalog, documents, reports
+from shelfwright.operators import pages
+from shelfwright.plans import catalog, crawl, documents, feeds, publish, reports
+from shelfwright.sinks import files
 
 CASES = [
     ("scrub_text", catalog.SCRUB_TEXT_SQL),
@@ -30,6 +32,19 @@ CASES = [
     ("cpu_tier_share_by_tag", reports.CPU_TIER_SHARE_BY_TAG_SQL),
     ("hardware_medians_by_tag", reports.HARDWARE_MEDIANS_BY_TAG_SQL),
     ("review_bucket_counts", reports.REVIEW_BUCKET_COUNTS_SQL),
+    ("seed_pages", crawl.SEED_PAGES_SQL),
+    ("latest_page_fetches", pages.LATEST_PAGE_FETCHES_SQL),
+    ("publish_raw_archive", documents.PUBLISH_RAW_ARCHIVE_SQL),
+    ("publish_catalog", publish.PUBLISH_CATALOG_VIOLATIONS_SQL),
+    ("write_jsonl", files.RAW_RECORDS_SQL),
+    ("write_documents", files.RAW_RECORDS_SQL),
+    ("export_json_array", files.RAW_RECORDS_SQL),
+    ("export_feeds", files.RAW_RECORDS_SQL),
+    ("write_csv", files.CSV_RECORDS_SQL),
+    ("export_csv", files.CSV_RECORDS_SQL),
+    ("fan_out_records", files.FAN_OUT_COUNTS_SQL),
+    ("feed_file_report", feeds.FEED_FILE_REPORT_SQL),
+    ("feed_quarantine", feeds.FEED_QUARANTINE_SQL),
 ]
 
 
@@ -40,7 +55,9 @@ def test_matches_equivalent_sql(spark, tables, name, sql):
 
 
 @pytest.mark.parametrize(
-    "name,sql", [c for c in CASES if c[0] in ("clean_catalog", "check_primary_key", "dedupe_documents", "studio_roles")]
+    "name,sql",
+    [c for c in CASES if c[0] in ("clean_catalog", "check_primary_key", "dedupe_documents", "studio_roles",
+                                  "feed_file_report", "latest_page_fetches", "write_csv", "publish_catalog")],
 )
 def test_matches_equivalent_sql_on_odd_rows(spark, odd_tables, name, sql):
     df = getattr(jobs, name)(spark, odd_tables)
