@@ -417,3 +417,36 @@ SELECT seed_template, CAST(p AS INTEGER) AS page_no,
   replace(seed_template, '{page}', CAST(p AS VARCHAR)) AS url
 FROM (SELECT DISTINCT seed_template FROM crawl_runs) t, range(1, 180) r(p)
 """
+
+# Equivalent DuckDB SQL over the store_pages and crawl_runs views. Hosts,
+# paths and query arguments are read with the same rules as the Spark job.
+PAGE_FETCH_HEALTH_SQL = r"""
+WITH parts AS (
+  SELECT *,
+    lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)', 1)) AS host,
+    regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+    regexp_extract(regexp_extract(url, '\?([^#]*)', 1), '(?:^|&)filter=([^&]*)', 1) AS f,
+    regexp_extract(regexp_extract(url, '\?([^#]*)', 1), '(?:^|&)page=([^&]*)', 1) AS p
+  FROM store_pages),
+kinds AS (
+  SELECT *, CASE
+      WHEN host = 'store.gamemart.test' AND path = '/search/' AND f = 'topsellers'
+           AND regexp_full_match(p, '[0-9]+') AND TRY_CAST(p AS INTEGER) > 0 THEN 'listing'
+      WHEN host = 'store.gamemart.test' AND starts_with(path, '/app/') THEN 'detail'
+      ELSE 'other' END AS page_kind,
+    status = 200 AND html IS NOT NULL AS ok
+  FROM parts),
+runs AS (SELECT crawl_id, lead(started_at) OVER (ORDER BY crawl_id) AS next_start FROM crawl_runs),
+copies AS (
+  SELECT crawl_id, page_kind, count(*) - 1 AS extra
+  FROM kinds GROUP BY crawl_id, url, fetched_at, html, page_kind)
+SELECT k.crawl_id, k.page_kind, count(*) AS n_rows,
+  count(*) FILTER (WHERE ok) AS n_ok,
+  count(*) FILTER (WHERE NOT ok) AS n_error,
+  count(*) FILTER (WHERE ok AND NOT ends_with(lower(regexp_replace(html, '\s+$', '')), '</html>')) AS n_truncated,
+  (SELECT coalesce(sum(extra), 0) FROM copies c WHERE c.crawl_id = k.crawl_id AND c.page_kind = k.page_kind)
+    AS n_repeat,
+  count(*) FILTER (WHERE r.next_start IS NOT NULL AND k.fetched_at >= r.next_start) AS n_late
+FROM kinds k LEFT JOIN runs r ON r.crawl_id = k.crawl_id
+GROUP BY k.crawl_id, k.page_kind
+"""

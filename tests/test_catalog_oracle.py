@@ -45,6 +45,7 @@ CASES = [
     ("fan_out_records", files.FAN_OUT_COUNTS_SQL),
     ("feed_file_report", feeds.FEED_FILE_REPORT_SQL),
     ("feed_quarantine", feeds.FEED_QUARANTINE_SQL),
+    ("page_fetch_health", crawl.PAGE_FETCH_HEALTH_SQL),
 ]
 
 
