@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions import text
-from shelfwright.functions.catalog import parse_price
-from shelfwright.functions.text import join_text_nodes
+from shelfwright.functions import catalog as rules
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.integrity import foreign_key_violations, primary_key_violations, union_all
 from shelfwright.plans import analytics, catalog, crawl, documents, feeds, incremental, reports
@@ -221,8 +220,8 @@ def parse_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Listing price texts read as numbers the crawler's way."""
 
     rows = extract_listing_rows(spark, tables)
-    final = parse_price(F.col("final_price_text"))
-    original = F.coalesce(parse_price(F.col("original_price_text")), final)
+    final = rules.parse_price(F.col("final_price_text"))
+    original = rules.fill_original_price(rules.parse_price(F.col("original_price_text")), final)
     return rows.select(
         "crawl_id",
         "page_no",
@@ -237,7 +236,7 @@ def description_text(spark: SparkSession, tables: str) -> DataFrame:
     """Detail page description nodes joined into one clean line."""
 
     rows = extract_detail_fields(spark, tables)
-    return rows.select("crawl_id", "url", join_text_nodes(F.col("description_nodes")).alias("description"))
+    return rows.select("crawl_id", "url", text.join_text_nodes(F.col("description_nodes")).alias("description"))
 
 
 def pick_requirement_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -472,3 +471,296 @@ def page_parse_errors(spark: SparkSession, tables: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Feed lines that are not a valid record (first delivery of each line)."""
     return feeds.quarantined(feeds.classify(feeds.first_delivery(read_feed_lines(spark, tables))))
+
+
+# --- single operators over the whole tables ---------------------------------------------
+#
+# Each job below returns one operator's own output, so it can be run and
+# checked on its own: scans, the two general extractors with the store's
+# rules, each field rule, each filter, each published table, and each key.
+
+# Field rules of the store's listing rows and detail pages, for the general extractors.
+LISTING_RULES = {
+    "name": "div.search_name span.title::text",
+    "release_text": "div.search_released::text",
+    "original_price_text": "div.discount_original_price::text",
+    "final_price_text": "div.discount_final_price::text",
+    "link": "a::attr(href)",
+}
+DETAIL_RULES = {
+    "description_nodes": "div#game_area_description *::text",
+    "review_summary": "div.summary.column span.game_review_summary::text",
+    "developer": "div#developers_list a::text",
+    "publisher": "div.summary.column a::text",
+    "game_tag": "div.glance_tags_ctn.popular_tags_ctn a.app_tag::text",
+    "requirement_lines": "div.game_area_sys_req_leftCol ul.bb_ul li::text",
+}
+
+
+def scan_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored pages read with their explicit schema."""
+    return read_store_pages(spark, tables)
+
+
+def scan_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw record collection read with its explicit schema."""
+    return read_game_docs(spark, tables)
+
+
+def _usable_of_kind(spark: SparkSession, tables: str, kind: str) -> DataFrame:
+    pages = page_ops.with_page_kind(read_store_pages(spark, tables))
+    return pages.filter(page_ops.is_usable() & (F.col("kind") == kind))
+
+
+def extract_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """General row extractor with the listing rules: one row per game row of each usable listing page."""
+    return page_ops.extract_rows(
+        _usable_of_kind(spark, tables, "listing"), "a.search_result_row", LISTING_RULES, links=("link",)
+    )
+
+
+def extract_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """General field extractor with the detail rules: one row per usable detail page."""
+    return page_ops.extract_fields(
+        _usable_of_kind(spark, tables, "detail"), DETAIL_RULES, many=("description_nodes", "requirement_lines")
+    )
+
+
+def _listing_field(spark: SparkSession, tables: str, column) -> DataFrame:
+    return extract_listing_rows(spark, tables).select("crawl_id", "page_no", "row_pos", column)
+
+
+def listing_title(spark: SparkSession, tables: str) -> DataFrame:
+    """Title of each listing row, unstripped."""
+    return _listing_field(spark, tables, "name")
+
+
+def listing_release_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Release text of each listing row, stripped, '' when absent."""
+    from shelfwright.functions.text import strip_text
+
+    return _listing_field(
+        spark, tables, F.coalesce(strip_text(F.col("release_text")), F.lit("")).alias("release_text")
+    )
+
+
+def listing_original_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Original price text of each listing row."""
+    return _listing_field(spark, tables, "original_price_text")
+
+
+def listing_final_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Charged price text of each listing row."""
+    return _listing_field(spark, tables, "final_price_text")
+
+
+def listing_link(spark: SparkSession, tables: str) -> DataFrame:
+    """Absolute link of each listing row."""
+    return _listing_field(spark, tables, "link")
+
+
+def _detail_field(spark: SparkSession, tables: str, column) -> DataFrame:
+    return extract_detail_fields(spark, tables).select("crawl_id", "url", column)
+
+
+def detail_description(spark: SparkSession, tables: str) -> DataFrame:
+    """Description text nodes of each detail page."""
+    return _detail_field(spark, tables, "description_nodes")
+
+
+def detail_review(spark: SparkSession, tables: str) -> DataFrame:
+    """Review label of each detail page, unstripped."""
+    return _detail_field(spark, tables, "review_summary")
+
+
+def detail_developer(spark: SparkSession, tables: str) -> DataFrame:
+    """First developer of each detail page."""
+    return _detail_field(spark, tables, "developer")
+
+
+def detail_publisher(spark: SparkSession, tables: str) -> DataFrame:
+    """First link of any summary column of each detail page."""
+    return _detail_field(spark, tables, "publisher")
+
+
+def detail_first_tag(spark: SparkSession, tables: str) -> DataFrame:
+    """First popular tag of each detail page, stripped."""
+    return _detail_field(spark, tables, "game_tag")
+
+
+def detail_requirement_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimum requirement lines of each detail page."""
+    return _detail_field(spark, tables, "requirement_lines")
+
+
+def raw_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw game records of every crawl run (the crawler's item), without writing them."""
+    return _crawl(spark, tables).records()
+
+
+def require_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Joined crawl rows with review, CPU, storage and RAM values present."""
+    from shelfwright.operators.filters import require_fields as keep_complete
+
+    return keep_complete(crawl.raw_fields(_crawl(spark, tables).joined())).select(*RECORD_COLUMNS)
+
+
+def require_any_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Joined crawl rows with at least one price (zero counts)."""
+    from shelfwright.operators.filters import require_any_price as keep_priced
+
+    return keep_priced(crawl.raw_fields(_crawl(spark, tables).joined())).select(*RECORD_COLUMNS)
+
+
+def _before_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    from shelfwright.operators.sequence import with_sequence
+
+    kept = catalog.require_developer(catalog.scrub_documents(read_game_docs(spark, tables)))
+    return catalog.with_game_ids(with_sequence(catalog.with_derived_fields(kept), ["doc_id"]))
+
+
+def bound_storage(spark: SparkSession, tables: str) -> DataFrame:
+    """Numbered catalogue rows with storage known and at most 500."""
+    from shelfwright.operators.filters import bound_storage as keep_storage
+
+    return keep_storage(_before_bounds(spark, tables)).select("doc_id", *catalog_columns())
+
+
+def bound_ram(spark: SparkSession, tables: str) -> DataFrame:
+    """Numbered catalogue rows with RAM known and at most 16."""
+    from shelfwright.operators.filters import bound_ram as keep_ram
+
+    return keep_ram(_before_bounds(spark, tables)).select("doc_id", *catalog_columns())
+
+
+def drop_raw_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Numbered catalogue rows without the raw RAM and storage text."""
+    return _before_bounds(spark, tables).drop("minimum_ram", "minimum_rom", "in_bounds")
+
+
+def catalog_columns() -> list[str]:
+    from shelfwright.schemas import CLEAN_COLUMNS
+
+    return CLEAN_COLUMNS
+
+
+def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return catalog.split_catalog(_clean(spark, tables))[name]
+
+
+def table_games(spark: SparkSession, tables: str) -> DataFrame:
+    """The games table: identity and description columns."""
+    return _table(spark, tables, "games")
+
+
+def table_game_companies(spark: SparkSession, tables: str) -> DataFrame:
+    """The game_companies table: developer and publisher per game."""
+    return _table(spark, tables, "game_companies")
+
+
+def table_game_details(spark: SparkSession, tables: str) -> DataFrame:
+    """The game_details table: prices and review label."""
+    return _table(spark, tables, "game_details")
+
+
+def table_system_requirements(spark: SparkSession, tables: str) -> DataFrame:
+    """The system_requirements table: CPU tier, RAM and storage."""
+    return _table(spark, tables, "system_requirements")
+
+
+def parse_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Both listing price texts of each listing row read as numbers."""
+    from shelfwright.functions.catalog import parse_price as read_price
+
+    rows = extract_listing_rows(spark, tables)
+    return rows.select(
+        "crawl_id", "page_no", "row_pos",
+        "final_price_text", read_price(F.col("final_price_text")).alias("final_price"),
+        "original_price_text", read_price(F.col("original_price_text")).alias("original_price"),
+    )
+
+
+def strip_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing titles and release texts with surrounding Unicode white space removed."""
+    from shelfwright.functions.text import strip_text as strip
+
+    rows = extract_listing_rows(spark, tables)
+    return rows.select(
+        "crawl_id", "page_no", "row_pos",
+        strip(F.col("name")).alias("name"), strip(F.col("release_text")).alias("release_text"),
+    )
+
+
+def join_text_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Description text nodes joined into one line."""
+    return description_text(spark, tables)
+
+
+def _requirement_pick(spark: SparkSession, tables: str, column: str) -> DataFrame:
+    return pick_requirement_lines(spark, tables).select("crawl_id", "url", column)
+
+
+def first_ram_line(spark: SparkSession, tables: str) -> DataFrame:
+    """First requirement line mentioning RAM."""
+    return _requirement_pick(spark, tables, "minimum_ram")
+
+
+def first_storage_line(spark: SparkSession, tables: str) -> DataFrame:
+    """First requirement line mentioning storage or available space."""
+    return _requirement_pick(spark, tables, "minimum_rom")
+
+
+def first_cpu_line(spark: SparkSession, tables: str) -> DataFrame:
+    """First requirement line mentioning Core i."""
+    return _requirement_pick(spark, tables, "minimum_cpu")
+
+
+def fill_original_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Original price of each listing row, falling back to the charged price."""
+    return parse_listing_prices(spark, tables).select(
+        "crawl_id", "page_no", "row_pos", "final_price", "original_price"
+    )
+
+
+def default_review(spark: SparkSession, tables: str) -> DataFrame:
+    """Review label of each detail page, 'Mix' when the page has none."""
+    from shelfwright.functions.catalog import default_review as with_default
+
+    return extract_detail_fields(spark, tables).select(
+        "crawl_id", "url", with_default(F.col("review_summary")).alias("review_summary")
+    )
+
+
+def clean_cpu_text(spark: SparkSession, tables: str) -> DataFrame:
+    """CPU text without notes, 'or' phrases, commas and slashes."""
+    return cpu_tier(spark, tables).select("doc_id", "cpu_text")
+
+
+def parse_release_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Release day parsed from 'd MMM, yyyy' texts."""
+    return release_date_format(spark, tables).select("doc_id", "release_day")
+
+
+def format_release_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Release day rendered as dd/MM/yyyy."""
+    return release_date_format(spark, tables).select("doc_id", "release_date")
+
+
+def ram_gb(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimum RAM read as a number of gigabytes."""
+    return hardware_sizes(spark, tables).select("doc_id", "minimum_ram_GB")
+
+
+def storage_gb(spark: SparkSession, tables: str) -> DataFrame:
+    """Minimum storage read as a number of gigabytes."""
+    return hardware_sizes(spark, tables).select("doc_id", "minimum_rom_GB")
+
+
+def game_id(spark: SparkSession, tables: str) -> DataFrame:
+    """game_id of every document kept by the developer test."""
+    return assign_game_ids(spark, tables).select("doc_id", "seq", "game_id")
+
+
+def publisher_id(spark: SparkSession, tables: str) -> DataFrame:
+    """publisher_id of every document kept by the developer test."""
+    return assign_game_ids(spark, tables).select("doc_id", "seq", "publisher_id")

@@ -318,3 +318,18 @@ FROM clean c, (VALUES ('game_companies'), ('game_details'), ('system_requirement
 WHERE c.game_id IS NOT NULL AND c.game_id NOT IN (SELECT game_id FROM clean WHERE game_id IS NOT NULL)
 GROUP BY t.table_name, c.game_id
 """
+
+# The published tables and single columns, as projections of the SQL above.
+GAMES_TABLE_SQL = f"SELECT game_id, name, game_tag, release_date, description FROM ({CLEAN_CATALOG_SQL})"
+GAME_COMPANIES_TABLE_SQL = f"SELECT game_id, publisher_id, developer, publisher FROM ({CLEAN_CATALOG_SQL})"
+GAME_DETAILS_TABLE_SQL = (
+    "SELECT game_id, final_price_number_discount, final_price_number_original, review_summary "
+    f"FROM ({CLEAN_CATALOG_SQL})"
+)
+GAME_ID_SQL = f"SELECT doc_id, seq, game_id FROM ({ASSIGN_GAME_IDS_SQL})"
+PUBLISHER_ID_SQL = f"SELECT doc_id, seq, publisher_id FROM ({ASSIGN_GAME_IDS_SQL})"
+RAM_GB_SQL = f"SELECT doc_id, minimum_ram_GB FROM ({HARDWARE_SIZES_SQL})"
+STORAGE_GB_SQL = f"SELECT doc_id, minimum_rom_GB FROM ({HARDWARE_SIZES_SQL})"
+RELEASE_DAY_SQL = f"SELECT doc_id, release_day FROM ({RELEASE_DATE_FORMAT_SQL})"
+RELEASE_DATE_TEXT_SQL = f"SELECT doc_id, release_date FROM ({RELEASE_DATE_FORMAT_SQL})"
+CPU_TEXT_SQL = f"SELECT doc_id, cpu_text FROM ({CPU_TIER_SQL})"

@@ -41,3 +41,12 @@ def read_feed_lines(spark: SparkSession, base: str) -> DataFrame:
 def read_crawl_runs(spark: SparkSession, base: str) -> DataFrame:
     """One row per crawl run with its seed template and allowed domain."""
     return spark.read.schema(schemas.CRAWL_RUNS).parquet(table_path(base, "crawl_runs"))
+
+
+# Equivalent DuckDB SQL of the two scans, over views of the same tables.
+SCAN_PAGES_SQL = "SELECT page_id, url, fetched_at, status, html, crawl_id FROM store_pages"
+SCAN_RECORDS_SQL = (
+    "SELECT doc_id, name, release_date, final_price_number_original, final_price_number_discount, "
+    "description, review_summary, developer, publisher, game_tag, minimum_ram, minimum_rom, minimum_cpu "
+    "FROM game_docs"
+)

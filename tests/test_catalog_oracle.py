@@ -7,6 +7,7 @@ from shelfwright import jobs
 from shelfwright.operators import pages
 from shelfwright.plans import catalog, crawl, documents, feeds, publish, reports
 from shelfwright.sinks import files
+from shelfwright.sources import tables as tables_sql
 
 CASES = [
     ("scrub_text", catalog.SCRUB_TEXT_SQL),
@@ -46,6 +47,18 @@ CASES = [
     ("feed_file_report", feeds.FEED_FILE_REPORT_SQL),
     ("feed_quarantine", feeds.FEED_QUARANTINE_SQL),
     ("page_fetch_health", crawl.PAGE_FETCH_HEALTH_SQL),
+    ("table_games", catalog.GAMES_TABLE_SQL),
+    ("table_game_companies", catalog.GAME_COMPANIES_TABLE_SQL),
+    ("table_game_details", catalog.GAME_DETAILS_TABLE_SQL),
+    ("game_id", catalog.GAME_ID_SQL),
+    ("publisher_id", catalog.PUBLISHER_ID_SQL),
+    ("ram_gb", catalog.RAM_GB_SQL),
+    ("storage_gb", catalog.STORAGE_GB_SQL),
+    ("parse_release_date", catalog.RELEASE_DAY_SQL),
+    ("format_release_date", catalog.RELEASE_DATE_TEXT_SQL),
+    ("clean_cpu_text", catalog.CPU_TEXT_SQL),
+    ("scan_pages", tables_sql.SCAN_PAGES_SQL),
+    ("scan_records", tables_sql.SCAN_RECORDS_SQL),
 ]
 
 
