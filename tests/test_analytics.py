@@ -3,7 +3,6 @@
 import re
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelfwright import jobs

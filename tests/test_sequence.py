@@ -1,6 +1,5 @@
 """Row numbers and ids do not depend on how the input is partitioned."""
 
-from pyspark.sql import functions as F
 
 from shelfwright.operators.sequence import with_sequence
 from shelfwright.plans.catalog import clean_catalog
