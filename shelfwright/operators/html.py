@@ -102,10 +102,17 @@ class _TreeBuilder(HTMLParser):
             children.append(data)
 
 
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+
+
 def parse_html(html: str) -> Element:
     """Build an element tree from (possibly broken or truncated) HTML."""
     builder = _TreeBuilder()
     builder.feed(html)
+    # A tag or comment cut off by truncation is dropped, as browsers do,
+    # instead of being flushed as text.
+    if _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.rawdata = ""
     builder.close()
     return builder.root
 
