@@ -386,8 +386,9 @@ def fan_out_records(spark: SparkSession, tables: str, output: str | None = None)
     """Every record to JSON lines, CSV and a document collection, in that order.
 
     The input is materialised once so the three sinks see the same rows.
-    Records the collection refuses stay in the first two sinks and are
-    returned by the collection as rejects.
+    Records the collection refuses stay in the first two sinks, are written
+    to a rejects table, and are left out of the end-of-run feeds (CSV with a
+    header and JSON arrays) written after the collection.
     """
     base = output or scratch_path(spark, "fan_out")
     records = materialize(_docs_records(spark, tables))
@@ -395,6 +396,10 @@ def fan_out_records(spark: SparkSession, tables: str, output: str | None = None)
     files.write_csv(records, f"{base}/csv")
     result = FileCollection(f"{base}/documents").insert(records)
     result.rejects.write.mode("overwrite").json(f"{base}/rejects")
+    # The end-of-run feeds carry only the records the collection accepted.
+    accepted = result.inserted.select(*RAW_COLUMNS)
+    files.export_csv(accepted, f"{base}/feeds/csv")
+    files.export_json_array(accepted, f"{base}/feeds/json")
     counts = [
         ("jsonl", files.read_jsonl(spark, f"{base}/jsonl").count()),
         ("csv", files.read_csv(spark, f"{base}/csv").count()),
