@@ -111,41 +111,41 @@ def review_bucket_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def lower_median_by_group(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Exact lower median of ``value`` per ``group``.
+def hardware_medians_by_tag(clean: DataFrame) -> DataFrame:
+    """Row count and exact lower medians of minimum RAM and storage per tag.
 
-    Rows are first counted per (group, value); the running count then runs
-    over distinct values only, so a group holding most rows still needs one
-    small window partition, not all of its rows in one task.
+    RAM and storage are stacked as (metric, value) rows and counted per
+    (tag, metric, value) first; the running count then runs over distinct
+    values only, so a tag holding most rows still needs one small window
+    partition, not all of its rows in one task. One final aggregation per
+    tag picks both medians; a NULL tag is a group of its own throughout.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group)
+    stacked = clean.select(
+        "game_tag",
+        F.inline(
+            F.array(
+                F.struct(F.lit("ram").alias("metric"), F.col("minimum_ram_GB").alias("value")),
+                F.struct(F.lit("rom").alias("metric"), F.col("minimum_rom_GB").alias("value")),
+            )
+        ),
+    )
+    counts = stacked.groupBy("game_tag", "metric", "value").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("game_tag", "metric")
     running = counts.withColumns(
         {
-            "_cum": F.sum("_c").over(w.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+            "_cum": F.sum("_c").over(w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)),
             "_n": F.sum("_c").over(w),
         }
     )
-    return (
-        running.filter(F.col("_cum") * 2 >= F.col("_n"))
-        .groupBy(group)
-        .agg(F.min(value).alias(out))
+    at_median = running.filter(F.col("_cum") * 2 >= F.col("_n"))
+    ram, rom = F.col("metric") == "ram", F.col("metric") == "rom"
+    return at_median.groupBy("game_tag").agg(
+        F.max(F.when(ram, F.col("_n"))).cast("long").alias("n_games"),
+        F.min(F.when(ram, F.col("value"))).alias("median_ram_GB"),
+        F.min(F.when(rom, F.col("value"))).alias("median_rom_GB"),
     )
 
 
-def hardware_medians_by_tag(clean: DataFrame) -> DataFrame:
-    """Row count and lower medians of minimum RAM and storage per tag."""
-    n = clean.groupBy("game_tag").agg(F.count(F.lit(1)).cast("long").alias("n_games"))
-    ram = lower_median_by_group(clean, "game_tag", "minimum_ram_GB", "median_ram_GB")
-    rom = lower_median_by_group(clean, "game_tag", "minimum_rom_GB", "median_rom_GB")
-    # Null-safe joins: a NULL tag is a group of its own.
-    ram = ram.withColumnRenamed("game_tag", "_ram_tag")
-    rom = rom.withColumnRenamed("game_tag", "_rom_tag")
-    joined = n.join(ram, F.col("game_tag").eqNullSafe(F.col("_ram_tag")), "left")
-    joined = joined.join(rom, F.col("game_tag").eqNullSafe(F.col("_rom_tag")), "left")
-    return joined.select("game_tag", "n_games", "median_ram_GB", "median_rom_GB")
-
-
 def approx_distinct_studios_per_tag(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and an estimate of distinct studios (developers and publishers) per tag.
 
