@@ -370,47 +370,44 @@ def new_and_dropped_games_per_run(links: DataFrame) -> DataFrame:
 
 
 def page_fetch_health(pages: DataFrame, runs: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Per (crawl_id, page kind): failed, truncated, repeated and late responses."""
+    """Per (crawl_id, page kind): failed, truncated, repeated and late responses.
+
+    One scan of the stored pages: each row is reduced to small flags and a
+    SHA-256 of its body in the scan, a first aggregation groups identical
+    responses (equal url, fetched_at and body), and a second one rolls the
+    groups up per run and kind. The HTML itself is never shuffled.
+    """
     ok = page_ops.is_usable()
     truncated = ok & ~F.lower(F.regexp_replace(F.col("html"), r"(?U)\s+\z", "")).endswith("</html>")
-    # Rows equal in (url, fetched_at, html) beyond the first are repeats.
-    # Bodies are compared by SHA-256 so the HTML itself is never shuffled.
-    copies = pages.groupBy("crawl_id", "url", "fetched_at", F.sha2("html", 256).alias("_h")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    repeats = copies.select(
-        "crawl_id", page_kind(F.col("url"), layout).alias("page_kind"), (F.col("_c") - 1).alias("_rep")
-    ).groupBy("crawl_id", "page_kind").agg(F.sum("_rep").cast("long").alias("n_repeat"))
     next_start = runs.select(
         "crawl_id", F.lead("started_at").over(Window.orderBy("crawl_id")).alias("_next_start")
     )
-    base = pages.join(next_start, "crawl_id", "left").select(
+    rows = pages.join(next_start, "crawl_id", "left").select(
         "crawl_id",
+        "url",
+        "fetched_at",
+        F.sha2("html", 256).alias("_h"),
         page_kind(F.col("url"), layout).alias("page_kind"),
-        ok.alias("_ok"),
-        F.coalesce(truncated, F.lit(False)).alias("_trunc"),
-        F.coalesce(F.col("fetched_at") >= F.col("_next_start"), F.lit(False)).alias("_late"),
+        ok.cast("long").alias("_ok"),
+        F.coalesce(truncated, F.lit(False)).cast("long").alias("_trunc"),
+        F.coalesce(F.col("fetched_at") >= F.col("_next_start"), F.lit(False)).cast("long").alias("_late"),
     )
-    counts = base.groupBy("crawl_id", "page_kind").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.count_if(F.col("_ok")).cast("long").alias("n_ok"),
-        F.count_if(~F.col("_ok")).cast("long").alias("n_error"),
-        F.count_if(F.col("_trunc")).cast("long").alias("n_truncated"),
-        F.count_if(F.col("_late")).cast("long").alias("n_late"),
+    groups = rows.groupBy("crawl_id", "page_kind", "url", "fetched_at", "_h").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.sum("_ok").alias("_ok"),
+        F.sum("_trunc").alias("_trunc"),
+        F.sum("_late").alias("_late"),
     )
-    return counts.join(repeats, ["crawl_id", "page_kind"], "left").select(
-        "crawl_id",
-        "page_kind",
-        "n_rows",
-        "n_ok",
-        "n_error",
-        "n_truncated",
-        F.coalesce(F.col("n_repeat"), F.lit(0)).cast("long").alias("n_repeat"),
-        "n_late",
+    return groups.groupBy("crawl_id", "page_kind").agg(
+        F.sum("_c").cast("long").alias("n_rows"),
+        F.sum("_ok").cast("long").alias("n_ok"),
+        F.sum(F.col("_c") - F.col("_ok")).cast("long").alias("n_error"),
+        F.sum("_trunc").cast("long").alias("n_truncated"),
+        F.sum(F.col("_c") - 1).cast("long").alias("n_repeat"),
+        F.sum("_late").cast("long").alias("n_late"),
     )
 
 
-
 # Equivalent DuckDB SQL over the crawl_runs view, an independent check used by tests.
 SEED_PAGES_SQL = """
 SELECT seed_template, CAST(p AS INTEGER) AS page_no,
