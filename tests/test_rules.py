@@ -117,3 +117,32 @@ def test_url_rules(spark):
         listing_page_no,
     )
     assert pages == [3, 7, None, None, None]
+
+
+def test_record_filters_and_fill_rules(spark):
+    from shelfwright.operators import filters
+
+    rows = [
+        ("r", "cpu", "rom", "ram", None, 5.0),
+        ("r", "cpu", "rom", "ram", 9.0, None),
+        ("r", "cpu", "rom", "ram", None, 0.0),
+        ("r", "cpu", "rom", "ram", None, None),
+        ("", "cpu", "rom", "ram", 1.0, 1.0),
+        ("r", None, "rom", "ram", 1.0, 1.0),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "review_summary string, minimum_cpu string, minimum_rom string, minimum_ram string, "
+        "orig double, final double",
+    ).select(
+        "*",
+        rules.fill_original_price(F.col("orig"), F.col("final")).alias("final_price_number_original"),
+        F.col("final").alias("final_price_number_discount"),
+    )
+    complete = filters.require_fields(df)
+    assert complete.count() == 4
+    priced = filters.require_any_price(complete).select("final_price_number_original", "final_price_number_discount")
+    assert sorted(map(tuple, priced.collect()), key=repr) == sorted([(5.0, 5.0), (9.0, None), (0.0, 0.0)], key=repr)
+    sizes = spark.createDataFrame([(500.0, 16.0), (501.0, 1.0), (None, 1.0), (1.0, 17.0)], "minimum_rom_GB float, minimum_ram_GB float")
+    assert filters.bound_ram(filters.bound_storage(sizes)).count() == 1
+    assert apply(spark, [None, "Mostly Positive"], rules.default_review) == ["Mix", "Mostly Positive"]
