@@ -99,9 +99,12 @@ def check_foreign_key(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("table_name", "key", "n_rows").withColumnRenamed("key", "game_id")
 
 
-def quarantine_rejected_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents the cleaning drops, with the first rule that dropped each."""
-    return catalog.quarantine_rejected(read_game_docs(spark, tables))
+def quarantine_rejected_documents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Documents the cleaning drops, with the first rule that dropped each,
+    written to a quarantine table and read back."""
+    path = output or scratch_path(spark, "quarantine")
+    catalog.quarantine_rejected(read_game_docs(spark, tables)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalog_funnel_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -431,9 +434,7 @@ def crawl_to_catalog(spark: SparkSession, tables: str, output: str | None = None
 def upsert_latest_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One current record per game, newest run winning, merged by url_key."""
     path = output or scratch_path(spark, "latest_records")
-    state = incremental.merge_latest(None, _crawl(spark, tables).records())
-    state.write.mode("overwrite").parquet(path)
-    return incremental.latest_view(spark.read.parquet(path))
+    return incremental.latest_view(incremental.upsert_into(spark, path, _crawl(spark, tables).records()))
 
 
 def incremental_catalog_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -120,3 +120,16 @@ def test_incremental_load_replay_is_idempotent(spark, crawl):
     expected = records.groupBy("url_key").agg(F.min("crawl_id").alias("first"))
     got = incremental.read_catalog(spark, path).select("url_key", F.col("first_crawl_id").alias("first"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_upsert_into_existing_table(spark, crawl):
+    records = crawl.records().checkpoint()
+    path = tempfile.mkdtemp()
+    ids = sorted(r[0] for r in records.select("crawl_id").distinct().collect())
+    incremental.upsert_into(spark, path, records.filter(F.col("crawl_id") <= ids[len(ids) // 2]))
+    incremental.upsert_into(spark, path, records.filter(F.col("crawl_id") > ids[len(ids) // 2]))
+    state = incremental.upsert_into(spark, path, records.filter(F.col("crawl_id") == ids[0]))
+    want = incremental.latest_view(incremental.merge_latest(None, records))
+    assert sorted(map(repr, map(tuple, incremental.latest_view(state).collect()))) == sorted(
+        map(repr, map(tuple, want.collect()))
+    )
