@@ -225,7 +225,7 @@ def extract_fields(pages: DataFrame, fields: dict[str, str], many=(), links=())
 
 # Equivalent DuckDB SQL over the store_pages view, an independent check used by tests.
 LATEST_PAGE_FETCHES_SQL = """
-SELECT crawl_id, url, w.page_id AS page_id, w.fetched_at AS fetched_at, w.html AS html, n_fetches
+SELECT crawl_id, url, w.page_id AS page_id, w.fetched_at::TIMESTAMP AS fetched_at, w.html AS html, n_fetches
 FROM (
   SELECT crawl_id, url,
     max_by({'page_id': page_id, 'fetched_at': fetched_at, 'html': html},

@@ -100,7 +100,7 @@ GROUP BY name, release_date, final_price_number_discount, final_price_number_ori
 """
 
 READ_DOCUMENTS_SQL = """
-SELECT doc_id, to_timestamp(('0x' || substr(doc_id, 1, 8))::BIGINT) AS inserted_at,
+SELECT doc_id, to_timestamp(('0x' || substr(doc_id, 1, 8))::BIGINT)::TIMESTAMP AS inserted_at,
   list_sort(list_filter([
     CASE WHEN review_summary IS NULL OR review_summary = '' THEN 'no_review' END,
     CASE WHEN minimum_cpu IS NULL OR minimum_cpu = '' THEN 'no_cpu' END,

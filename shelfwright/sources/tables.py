@@ -44,7 +44,7 @@ def read_crawl_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Equivalent DuckDB SQL of the two scans, over views of the same tables.
-SCAN_PAGES_SQL = "SELECT page_id, url, fetched_at, status, html, crawl_id FROM store_pages"
+SCAN_PAGES_SQL = "SELECT page_id, url, fetched_at::TIMESTAMP AS fetched_at, status, html, crawl_id FROM store_pages"
 SCAN_RECORDS_SQL = (
     "SELECT doc_id, name, release_date, final_price_number_original, final_price_number_discount, "
     "description, review_summary, developer, publisher, game_tag, minimum_ram, minimum_rom, minimum_cpu "
