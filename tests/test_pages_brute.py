@@ -132,3 +132,23 @@ def test_crawl_to_catalog_is_repeatable(spark, tables):
     first = sorted(map(repr, map(tuple, jobs.crawl_to_catalog(spark, tables).collect())))
     second = sorted(map(repr, map(tuple, jobs.crawl_to_catalog(spark, tables).collect())))
     assert first == second
+
+
+def test_crawl_to_catalog_ids_brute_force(spark, tables):
+    clean = jobs.crawl_to_catalog(spark, tables).collect()
+    raw = C.CrawlPages(read_store_pages(spark, tables), read_crawl_runs(spark, tables)).records().collect()
+
+    def scrub(x):
+        return None if x is None else re.sub(r"[^a-zA-Z0-9 \t\n\x0b\f\r]", "", x)
+
+    kept = [r for r in raw if scrub(r.developer) is not None and scrub(r.developer).strip(" ")]
+    # Code-point order of (crawl_id, url_key).
+    kept.sort(key=lambda r: (r.crawl_id, r.url_key))
+    expected = {}
+    for seq, r in enumerate(kept):
+        name, pub = scrub(r.name), scrub(r.publisher)
+        expected[(r.crawl_id, r.url_key)] = (
+            None if name is None else (name[:2] + str(seq))[-10:],
+            None if pub is None else (pub[:2] + str(seq))[-10:],
+        )
+    assert clean and all((c.game_id, c.publisher_id) == expected[(c.crawl_id, c.url_key)] for c in clean)
