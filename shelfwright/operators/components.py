@@ -1,12 +1,17 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Min-label propagation with shortcutting: every vertex takes the smallest
-label among itself and its neighbours, then the label of that label. Labels
-only ever name vertices of the same component and only decrease, so the
-fixed point labels each component with its smallest vertex. Shortcutting
-makes chains collapse in a logarithmic number of rounds in practice. Each
-round's labels are checkpointed, so lineage stays short and a lost executor
-costs one round.
+Alternating large-star and small-star rounds. A large-star round links every
+larger neighbour of a vertex to the vertex's smallest neighbour; a small-star
+round does the same for the smaller neighbours. Every round shortens all
+paths at once, so a long chain settles in a number of rounds that grows with
+the logarithm of its length, and the loop ends when a round changes nothing:
+each component is then a star around its smallest vertex.
+
+Smallest neighbours come from a plain ``min`` aggregation, which is combined
+inside each task before any shuffle, and the star centres are joined back with
+an ordinary shuffle join whose hot keys adaptive execution can split. No task
+ever holds the neighbours of a hub. Every round is written to the checkpoint
+folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -17,33 +22,58 @@ from pyspark.sql import functions as F
 from shelfwright.session import materialize
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(id, component) for every vertex that is not the smallest of its component.
+
+    ``edges`` has ``src`` and ``dst`` (undirected). Self-links and rows with a
+    null end are ignored. Vertices missing from the result are either the
+    smallest vertex of their component or have no links at all.
+    """
+    links = materialize(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct()
+    )
+    state = _signature(links)
+    while state[0]:
+        links = materialize(_small_star(_large_star(links)))
+        settled, state = state, _signature(links)
+        if settled == state:
+            break
+    return links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; ``component`` is the smallest id in its component.
 
-    ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst``
-    (undirected). Raises if the labels have not settled after ``max_rounds``.
+    ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = materialize(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(vertices.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        neighbour = (
-            links.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("_n"))
-        )
-        stepped = labels.join(neighbour, "id", "left").select(
-            "id", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
-        shortcut = stepped.join(hop, "label", "left").select(
-            "id", F.least("label", F.coalesce("_hop", "label")).alias("label")
-        )
-        new_labels = materialize(shortcut)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")
-        )
-        if changed.isEmpty():
-            return new_labels.withColumnRenamed("label", "component")
-        labels = new_labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    return (
+        vertices.select("id")
+        .distinct()
+        .join(component_stars(edges), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each vertex's larger neighbours to the smallest vertex around it."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    centre = both.groupBy("u").agg(F.min("v").alias("_low")).select("u", F.least("_low", "u").alias("_low"))
+    larger = links.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return larger.join(centre, "u").select(F.col("v").alias("u"), F.col("_low").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each vertex and its smaller neighbours to the smallest of them."""
+    centre = links.groupBy("u").agg(F.min("v").alias("_low"))
+    moved = links.join(centre, "u").filter(F.col("v") != F.col("_low"))
+    return centre.select("u", F.col("_low").alias("v")).unionByName(
+        moved.select(F.col("v").alias("u"), F.col("_low").alias("v"))
+    ).distinct()
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Row count and an order-free hash of all links, to see whether a round changed any."""
+    row = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
+    return row["n"], row["h"]
