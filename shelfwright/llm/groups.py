@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -51,3 +55,14 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if np.array_equal(low, label):
             return label
         label = low
+
+
+def bounded_choice(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, never more, or all if it has fewer; chosen by a hash of ``keys``.
+
+    Tasks filter before they send anything on, so what is gathered stays bounded
+    for any number of tasks.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    chance = F.pmod(F.xxhash64(*keys), F.lit(1 << 30))
+    return df.filter(chance < ceil(share * (1 << 30))).limit(rows)

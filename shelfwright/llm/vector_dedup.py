@@ -24,15 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.groups import group_starts, smallest_linked, whole_groups
+from shelfwright.llm.groups import bounded_choice, group_starts, smallest_linked, whole_groups
 from shelfwright.llm.vectors import all_finite, matrix
 from shelfwright.operators.components import component_stars
 from shelfwright.session import materialize
 
 THRESHOLD = 0.9
-TREES = 10
+TREES = 8
 LEAF_ROWS = 512
-OVERLAP = 0.02
+OVERLAP = 0.015
 SAMPLE_ROWS = 16384
 PART_ROWS = 2048
 FITTED_LEVELS = 12
@@ -106,9 +106,7 @@ def near_duplicate_vectors(
     without an id, link with nothing. Only vectors of equal length are compared.
     A repeated row counts as another row.
     """
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
-    )
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     usable = F.col("vec_id").isNotNull() & all_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     distinct = materialize(
         rows.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
@@ -142,19 +140,22 @@ def _compare_width(
     n = distinct.count()
     # Overlap makes each side hold more than half, so a few more levels are needed than log2 says.
     levels = ceil(1.25 * log2(max(1, n / leaf_rows)))
-    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(ceil((1 << 20) * min(1.0, SAMPLE_ROWS / n)))
-    sample = np.array([r[0] for r in distinct.filter(chance).select("embedding").limit(2 * SAMPLE_ROWS).collect()])
+    sample = np.array([r[0] for r in bounded_choice(distinct, ["id"], SAMPLE_ROWS).select("embedding").collect()], float)
     forest = fit_forest(_unit(sample.reshape(-1, width)), levels, trees if levels else 1, overlap)
+    vector = distinct.schema["embedding"].dataType.simpleString()
     members = distinct.mapInArrow(
-        lambda it: _route(it, forest, width),
-        "leaf long, id long, copies long, leaves array<long>, embedding array<double>",
+        lambda it: _route(it, forest, width), f"leaf long, id long, copies long, leaves array<long>, embedding {vector}"
+    )
+    # Only crowded leaves are listed, so joining them in rarely moves the vectors.
+    rows_in = distinct.mapInArrow(lambda it: _leaf_codes(it, forest, width), "leaf long").groupBy("leaf").count()
+    crowded = materialize(
+        rows_in.filter(F.col("count") > part_rows).select("leaf", F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
     )
-    parts = members.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id", "leaf"), F.col("parts")).cast("int")
+    parts = F.coalesce("parts", F.lit(1))
     pairs = (
-        members.join(parts, "leaf")
-        .withColumn("part", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.join(crowded, "leaf", "left")
+        .withColumn("part", F.pmod(F.xxhash64("id", "leaf"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("a", F.least("part", "other"))
         .withColumn("b", F.greatest("part", "other"))
         .drop("parts", "other")
@@ -185,6 +186,11 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest, width: int) -> Ite
             )
 
 
+def _leaf_codes(batches: Iterator[pa.RecordBatch], forest: Forest, width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([forest.leaves(_unit(matrix(batch.column("embedding"), width)))[1]], names=["leaf"])
+
+
 def _compare_leaves(batches: Iterator[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
     keys = ["leaf", "a", "b"]
     for table in whole_groups(batches, keys):
@@ -198,28 +204,27 @@ def _compare_leaf(group: pa.Table, width: int, threshold: float) -> pa.RecordBat
     """Links among the vectors of one leaf, or between two parts of it."""
     unit, part = _unit(matrix(group.column("embedding"), width)), group.column("part").to_numpy()
     ids, copies = group.column("id").to_numpy(), group.column("copies").to_numpy()
-    near = np.triu(unit @ unit.T >= threshold, 1)
+    near = unit @ unit.T >= threshold
+    np.fill_diagonal(near, False)
     if group.column("a")[0] != group.column("b")[0]:
         near &= part[:, None] != part[None, :]
-    i, j = np.nonzero(near)
-    root = smallest_linked(len(ids), i, j) if len(i) else np.arange(len(ids))
-    first = ~_met_before(group.column("leaves").combine_chunks(), group.column("leaf")[0].as_py(), i, j)
-    links = np.bincount(i[first], copies[j[first]], len(ids)) + np.bincount(j[first], copies[i[first]], len(ids))
-    told = np.bincount(np.concatenate((i, j)), minlength=len(ids)) > 0
-    return pa.record_batch([ids[told], links[told].astype(np.int64), ids[root[told]]], names=["id", "links", "root"])
-
-
-def _met_before(leaves: pa.ListArray, leaf: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Whether each pair already shares a leaf that comes before this one."""
-    involved, back = np.unique(np.concatenate((i, j)), return_inverse=True)
-    lists = [x[x < leaf] for x in (leaves[r].values.to_numpy() for r in involved.tolist())]
-    longest = max(map(len, lists), default=0)
-    table = np.full((len(lists), longest), -1, np.int64)
-    for row, earlier in zip(table, lists):
-        row[: len(earlier)] = earlier
-    met = np.zeros(len(i), bool)
-    for start in range(0, len(i), 1 << 16):
-        a, b = (table[back[s + start : s + min(start + (1 << 16), len(i))]] for s in (0, len(i)))
-        for k in range(longest):
-            met[start : start + (1 << 16)] |= ((a[:, k : k + 1] == b) & (b >= 0)).any(axis=1)
-    return met
+    linked = np.flatnonzero(near.any(axis=1))
+    near, ids, copies = near[np.ix_(linked, linked)], ids[linked], copies[linked]
+    root = smallest_linked(len(ids), *np.nonzero(near))
+    leaf, leaves = group.column("leaf")[0].as_py(), group.column("leaves").take(pa.array(linked)).to_pylist()
+    links = np.zeros(len(ids), np.int64)
+    order = np.argsort(root, kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(root[order])) + 1):
+        met = _met_before([leaves[m] for m in members.tolist()], leaf)
+        links[members] = (near[np.ix_(members, members)] & ~met) @ copies[members]
+    return pa.record_batch([ids, links, ids[root]], names=["id", "links", "root"])
+
+
+def _met_before(leaves: list[list[int]], leaf: int) -> np.ndarray:
+    """For each pair of rows, whether they already share a leaf that comes before this one."""
+    earlier = [[code for code in codes if code < leaf] for codes in leaves]
+    column = {code: k for k, code in enumerate(set().union(*earlier))}
+    member = np.zeros((len(leaves), len(column)), np.float32)
+    for row, codes in zip(member, earlier):
+        row[[column[code] for code in codes]] = 1
+    return member @ member.T > 0
