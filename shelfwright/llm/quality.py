@@ -20,7 +20,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.groups import group_starts
+from shelfwright.llm.groups import bounded_choice, group_starts
 from shelfwright.llm.wordhash import U64, Words, blocks
 from shelfwright.session import materialize
 
@@ -110,13 +110,8 @@ def text_features(docs: DataFrame) -> DataFrame:
 def fit_quality(features: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> AdditiveModel:
     """Fit on a bounded, reproducible choice of labelled documents outside the held-out fold."""
     known = labels.filter(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
-    rows = (
-        features.join(known.filter(_fold() != 0), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(training_rows)
-        .select("features", "quality")
-        .collect()
-    )
+    labelled = materialize(features.join(known.filter(_fold() != 0), "doc_id"))
+    rows = bounded_choice(labelled, ["doc_id"], training_rows).select("features", "quality").collect()
     x = np.array([r["features"] for r in rows], float).reshape(-1, len(FEATURES))
     return fit_additive_model(x, np.array([r["quality"] for r in rows], float))
 

@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.llm.groups import bounded_choice
 from shelfwright.session import materialize
 
 GRAM_SIZES = (2, 3, 4)
@@ -64,7 +65,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None =
     ruled = apply_rules(pages.select("page_id", "url"), rules)
     known = ruled if labelled is None else apply_rules(labelled.select("url", F.col("allow").alias("_allow")), []).withColumn("allow", F.col("_allow"))
     known = known.filter(F.col("allow").isNotNull()).groupBy("host", "path").agg(F.min("allow").alias("allow"))
-    training = materialize(known.orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_URLS))
+    training = materialize(bounded_choice(known, ["host", "path"], TRAINING_URLS))
     answers = {r["allow"] for r in training.select("allow").distinct().collect()}
     if len(answers) == 2:
         judged = train_judge(training).transform(with_grams(ruled)).withColumn("guess", F.col("prediction") == 1.0)
