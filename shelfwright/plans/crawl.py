@@ -1,8 +1,8 @@
 """From stored crawl pages to the crawler's raw game records, and run reports.
 
 The crawler followed links one request at a time; here the same effects are
-relational: listing rows are seeded by the run's page range, filtered to the
-allowed domain, deduplicated per normalised link (an aggregation), and joined
+relational: listing rows come from pages of the run's seed template, whatever
+their number, are filtered to the allowed domain, deduplicated per normalised link (an aggregation), and joined
 to the detail pages of the same run (an equi-join on (crawl_id, url_key)).
 """
 
@@ -66,13 +66,6 @@ def seed_pages(runs: DataFrame, first: int = DEFAULT_FIRST_PAGE, last: int = DEF
     return seeded.select("seed_template", F.col("page_no").cast("int").alias("page_no"), url.alias("url"))
 
 
-def run_seeds(runs: DataFrame) -> DataFrame:
-    """(crawl_id, page_no) of every listing page a run requests, from its settings."""
-    first = F.coalesce(F.get_json_object("settings", "$.pages[0]").try_cast("int"), F.lit(DEFAULT_FIRST_PAGE))
-    last = F.coalesce(F.get_json_object("settings", "$.pages[1]").try_cast("int"), F.lit(DEFAULT_LAST_PAGE))
-    return runs.select("crawl_id", F.explode(_page_range(first, last)).alias("page_no"))
-
-
 class CrawlPages:
     """The parsed pages of a crawl, parsed once and shared by every step.
 
@@ -102,8 +95,11 @@ class CrawlPages:
         return page_ops.listing_rows(self.parsed, self.layout)
 
     def seeded_listing_rows(self) -> DataFrame:
-        """Listing rows of pages the run's seed range requests."""
-        return self.listing_rows().join(run_seeds(self.runs), ["crawl_id", "page_no"], "left_semi")
+        """Listing rows of pages whose URL follows the run's seed template, with any page number."""
+        rows = page_ops.listing_rows(self.parsed, self.layout, extra=["url"])
+        seeded = rows.join(self.runs.select("crawl_id", "seed_template"), "crawl_id")
+        expected = F.replace(F.col("seed_template"), F.lit("{page}"), F.col("page_no").cast("string"))
+        return seeded.filter(F.col("url") == expected).drop("url", "seed_template")
 
     def in_domain(self) -> DataFrame:
         return filter_domains(self.seeded_listing_rows(), self.runs)

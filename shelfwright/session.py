@@ -55,6 +55,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _join(root, "output", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def finished_parts(spark: SparkSession, path: str, key: str) -> dict[int, str]:
+    """Folders ``<key>=<number>`` under ``path`` whose write has finished, by number.
+
+    A missing ``path`` has none; any other failure to list it is raised.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    numbered = {int(n.split("=", 1)[1]): _join(path, n) for n in names if n.startswith(f"{key}=")}
+    done = {n: folder for n, folder in numbered.items() if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))}
+    return dict(sorted(done.items()))
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
