@@ -12,6 +12,7 @@ sent to every executor, while the counts cover every document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ WORD_BUCKETS = 1 << 18
 PAIR_BUCKETS = 1 << 20
 #: Weight of the single-word model in a pair's probability, in words.
 SMOOTHING = 50.0
+#: Counts travel in compressed strips of this many buckets.
+STRIP = 1 << 14
+_STRIPS = "strip int, counts binary"
 
 
 def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -37,11 +41,10 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = target_ids.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct()
     marked = texts.join(chosen, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counted = marked.mapInArrow(_count, "bucket int, target long, background long")
-    table = counted.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
+    counted = marked.mapInArrow(_count, _STRIPS).repartition("strip").mapInArrow(_add_strips, _STRIPS)
     counts = np.zeros((2, WORD_BUCKETS + PAIR_BUCKETS), np.float32)
-    bucket = table.column("bucket").to_numpy()
-    counts[0, bucket], counts[1, bucket] = table.column("target").to_numpy(), table.column("background").to_numpy()
+    for row in counted.collect():
+        counts[:, row["strip"] * STRIP : (row["strip"] + 1) * STRIP] = _unpacked(row["counts"])
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,9 +91,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = np.repeat(chosen, np.diff(words.first))
         for table, mask in ((counts[0], target), (counts[1], np.ones(len(target), bool))):
             table += np.bincount(np.concatenate((single[mask], pair[mask[at]])), minlength=len(table))
-    used = np.flatnonzero(counts[1])
-    for start in range(0, len(used), 1 << 16):
-        part = used[start : start + (1 << 16)]
-        yield pa.record_batch(
-            [part.astype(np.int32), counts[0, part], counts[1, part]], names=["bucket", "target", "background"]
-        )
+    for strip in range(counts.shape[1] // STRIP):
+        yield _packed(strip, counts[:, strip * STRIP : (strip + 1) * STRIP])
+
+
+def _add_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the strips of all tasks; all strips together have a fixed size."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for strip, counts in zip(batch.column("strip").to_pylist(), batch.column("counts")):
+            sums[strip] = sums.get(strip, 0) + _unpacked(counts.as_py())
+    for strip, counts in sums.items():
+        yield _packed(strip, counts)
+
+
+def _packed(strip: int, counts: np.ndarray) -> pa.RecordBatch:
+    data = zlib.compress(np.ascontiguousarray(counts, "<i8").tobytes(), 1)
+    return pa.record_batch([pa.array([strip], pa.int32()), pa.array([data], pa.binary())], names=["strip", "counts"])
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), "<i8").reshape(2, STRIP)
