@@ -40,7 +40,8 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = target_ids.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct()
-    marked = texts.join(chosen, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # The list of targets grows with the corpus, so it is merged in and never broadcast.
+    marked = texts.join(chosen.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     counted = marked.mapInArrow(_count, _STRIPS).repartition("strip").mapInArrow(_add_strips, _STRIPS)
     counts = np.zeros((2, WORD_BUCKETS + PAIR_BUCKETS), np.float32)
     for row in counted.collect():
