@@ -86,6 +86,14 @@ def first_number(c: Column) -> Column:
     return F.regexp_extract(c, r"([0-9]+)", 1).try_cast("float")
 
 
+def true_gigabytes(c: Column) -> Column:
+    """The first number with a unit of MB, GB or TB, in gigabytes; NULL if there is none or it is malformed."""
+    sized = r"(?iU)(?<![0-9.,])([0-9.,]++)[\s\x{1c}-\x{1f}]*(MB|GB|TB)(?![A-Za-z0-9])"
+    number, unit = F.regexp_extract(c, sized, 1), F.upper(F.regexp_extract(c, sized, 2))
+    factor = F.when(unit == "MB", 1 / 1024).when(unit == "TB", 1024.0).otherwise(1.0)
+    return F.when(number.rlike(r"^[0-9]+(\.[0-9]+)?\z"), number.try_cast("double") * factor)
+
+
 def within_bounds(ram_gb: Column, rom_gb: Column) -> Column:
     """True when both sizes are known and inside the catalogue's bounds."""
     return F.coalesce(

@@ -311,6 +311,16 @@ def topseller_rank_history(spark: SparkSession, tables: str) -> DataFrame:
     return crawl.topseller_rank_history(_crawl(spark, tables).links())
 
 
+def listing_position_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each game's movement in rank since the run that listed it before."""
+    return crawl.listing_position_changes(topseller_rank_history(spark, tables))
+
+
+def sale_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Each game's stretches of runs below its original price."""
+    return crawl.sale_periods(_crawl(spark, tables).links())
+
+
 def new_and_dropped_games_per_run(spark: SparkSession, tables: str) -> DataFrame:
     """Games listed, new and dropped per run."""
     return crawl.new_and_dropped_games_per_run(_crawl(spark, tables).links())
@@ -459,9 +469,24 @@ def studio_groups(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.studio_groups(materialize(_clean(spark, tables)))
 
 
-def near_duplicate_descriptions(spark: SparkSession, tables: str) -> DataFrame:
-    """Document pairs with nearly identical descriptions."""
-    return analytics.near_duplicate_descriptions(read_game_docs(spark, tables))
+def studio_group_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogue rows, games and mean price of each studio group."""
+    return analytics.studio_group_report(materialize(_clean(spark, tables)))
+
+
+def near_duplicate_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Links connecting documents with nearly identical descriptions."""
+    return analytics.near_duplicate_links(read_game_docs(spark, tables))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents with nearly identical descriptions."""
+    return analytics.near_duplicate_groups(read_game_docs(spark, tables))
+
+
+def true_hardware_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """RAM and disk space in true gigabytes, and what the unit-blind reading gets wrong."""
+    return catalog.true_hardware_sizes(read_game_docs(spark, tables))
 
 
 def predict_review_bucket(spark: SparkSession, tables: str) -> DataFrame:

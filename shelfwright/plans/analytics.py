@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.components import connected_components
-from shelfwright.operators.similarity import near_duplicate_pairs
+from shelfwright.operators.similarity import near_duplicate_pairs, shingle_sets
 from shelfwright.functions.catalog import SMALL_REVIEW_LABELS
 from shelfwright.plans import catalog
 
@@ -32,11 +32,48 @@ def studio_groups(clean: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_descriptions(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Document pairs whose descriptions are nearly the same text (Jaccard of 3-word shingles)."""
+def studio_group_report(clean: DataFrame) -> DataFrame:
+    """Per studio group, its studios, catalogue rows, distinct games and mean charged price.
+
+    A row belongs to the group of its developer or, without one, its publisher;
+    if both are studios they share a group, so the row counts once.
+    """
+    groups = studio_groups(clean)
+    studio = F.when(_is_studio(F.col("developer")), F.col("developer")).otherwise(F.col("publisher"))
+    rows = clean.select(studio.alias("studio"), "name", "developer", F.col("final_price_number_discount").alias("price"))
+    summed = (
+        rows.join(groups.select("studio", "group_id"), "studio")
+        .groupBy("group_id", "name", "developer")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"), F.count("price").alias("priced"))
+        .groupBy("group_id")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_games"),
+            F.try_divide(F.sum("total"), F.sum("priced")).alias("avg_price"),
+        )
+    )
+    sizes = groups.groupBy("group_id").agg(F.first("group_size").alias("n_studios"))
+    return sizes.join(summed, "group_id").select("group_id", "n_studios", "n_rows", "n_games", "avg_price")
+
+
+def near_duplicate_links(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Links that connect all documents with nearly the same description (Jaccard of 3-word shingles).
+
+    Copies link to the first of them, so the links stay linear in the documents.
+    """
     return near_duplicate_pairs(docs, "doc_id", "description", threshold=threshold)
 
 
+def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(doc_id, group_id, group_size) for every document with a description of at least ten words."""
+    links = near_duplicate_links(docs, threshold).select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+    members = connected_components(shingle_sets(docs, "doc_id", "description").select("id"), links)
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "component").select(
+        F.col("id").alias("doc_id"), F.col("component").alias("group_id"), "group_size"
+    )
+
+
 # Review-count labels ("N user reviews") carry no reception label to learn from.
 _COUNT_LABEL = r"^\s*[0-9]+ user reviews?\s*$"
 

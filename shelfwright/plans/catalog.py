@@ -101,6 +101,21 @@ def hardware_sizes(docs: DataFrame) -> DataFrame:
     )
 
 
+def true_hardware_sizes(docs: DataFrame) -> DataFrame:
+    """RAM and disk space with their units respected, and where the catalogue's unit-blind reading differs."""
+    ram, storage = rules.true_gigabytes(F.col("minimum_ram")), rules.true_gigabytes(F.col("minimum_rom"))
+    blind = F.col("in_bounds")
+    sized = with_hardware_sizes(docs).select(
+        "doc_id", ram.alias("ram_gb"), storage.alias("storage_gb"), rules.within_bounds(ram, storage).alias("true"), blind.alias("blind")
+    )
+    effect = (
+        F.when(F.col("true") & ~F.col("blind"), "wrongly_dropped")
+        .when(F.col("blind") & ~F.col("true"), "wrongly_kept")
+        .otherwise("none")
+    )
+    return sized.select("doc_id", "ram_gb", "storage_gb", F.col("true").alias("in_bounds"), effect.alias("effect"))
+
+
 def cpu_tiers(docs: DataFrame) -> DataFrame:
     """doc_id, the cleaned CPU text and its Intel Core tier label."""
     cpu_text = rules.clean_cpu_text(F.col("minimum_cpu"))

@@ -318,6 +318,41 @@ def price_changes_between_runs(links: DataFrame) -> DataFrame:
     )
 
 
+def listing_position_changes(history: DataFrame) -> DataFrame:
+    """How far each game moved in rank since the previous run that listed it (positive: it rose)."""
+    runs = Window.partitionBy("url_key").orderBy("crawl_id")
+    previous = history.withColumns({
+        "prev_crawl_id": F.lag("crawl_id").over(runs),
+        "prev_rank": F.lag("rank").over(runs),
+    })
+    return previous.select(
+        "crawl_id", "url_key", "rank", "prev_crawl_id", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("moved")
+    )
+
+
+def sale_periods(links: DataFrame) -> DataFrame:
+    """Stretches of successive listings of a game below its original price, with the deepest discount.
+
+    A window holds one game's listings, at most one per crawl run.
+    """
+    final = rules.parse_price(F.col("final_price_text"))
+    original = rules.fill_original_price(rules.parse_price(F.col("original_price_text")), final)
+    runs = Window.partitionBy("url_key").orderBy("crawl_id")
+    listed = links.select("url_key", "crawl_id", final.alias("final"), original.alias("original"))
+    marked = listed.withColumn("on_sale", F.coalesce(F.col("original") > F.col("final"), F.lit(False))).withColumns({
+        "stretch": F.count_if(~F.col("on_sale")).over(runs),
+        "last_listed": F.max("crawl_id").over(Window.partitionBy("url_key")),
+    })
+    return marked.filter("on_sale").groupBy("url_key", "stretch").agg(
+        F.min("crawl_id").alias("first_crawl_id"),
+        F.max("crawl_id").alias("last_crawl_id"),
+        F.count(F.lit(1)).alias("n_runs"),
+        F.min("final").alias("lowest_price"),
+        F.max(100 * (1 - F.col("final") / F.col("original"))).alias("max_discount_pct"),
+        (F.max("last_listed") > F.max("crawl_id")).alias("ended"),
+    ).drop("stretch")
+
+
 def topseller_rank_history(links: DataFrame) -> DataFrame:
     """Each game's top-sellers rank within its run, from 1 with no gaps.
 

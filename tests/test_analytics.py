@@ -72,7 +72,7 @@ def test_near_duplicates_against_all_pairs(spark, tables):
     for doc in sorted(sets):
         rep.setdefault(frozenset(sets[doc]), doc)
     rep_of = {doc: rep[frozenset(sets[doc])] for doc in sets}
-    got = {(r.doc_a, r.doc_b): r.similarity for r in jobs.near_duplicate_descriptions(spark, tables).collect()}
+    got = {(r.doc_a, r.doc_b): r.similarity for r in jobs.near_duplicate_links(spark, tables).collect()}
     for (a, b), j in exact.items():
         if j < 0.9:
             continue
