@@ -14,7 +14,7 @@ from shelfwright.functions import text
 from shelfwright.functions import catalog as rules
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.integrity import foreign_key_violations, primary_key_violations, union_all
-from shelfwright.plans import analytics, catalog, crawl, documents, feeds, incremental, reports
+from shelfwright.plans import analytics, catalog, crawl, documents, feeds, incremental, recovery, reports
 from shelfwright.plans.catalog import number_and_clean
 from shelfwright.plans.crawl import RECORD_COLUMNS, CrawlPages
 from shelfwright.plans.publish import publish_catalog as publish
@@ -23,7 +23,13 @@ from shelfwright.session import materialize, scratch_path
 from shelfwright.sinks import files
 from shelfwright.sinks.catalog_store import ParquetCatalogStore
 from shelfwright.sinks.documents import FileCollection
-from shelfwright.sources.tables import read_crawl_runs, read_feed_lines, read_game_docs, read_store_pages
+from shelfwright.sources.tables import (
+    read_crawl_runs,
+    read_feed_lines,
+    read_game_docs,
+    read_page_refetches,
+    read_store_pages,
+)
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -281,6 +287,30 @@ def pages_to_records(spark: SparkSession, tables: str, output: str | None = None
     return written.select(*RECORD_COLUMNS)
 
 
+def free_game_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw records of free games, at price zero."""
+    return crawl.free_game_records(_crawl(spark, tables).joined())
+
+
+def recover_missing_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Records that only repair fetches complete, added to the raw records table beside the crawl's own.
+
+    Each source has a folder of its own, which a repeated run overwrites.
+    """
+    pages = _crawl(spark, tables)
+    path = output or scratch_path(spark, "raw_records")
+    pages.records().write.mode("overwrite").partitionBy("crawl_id").parquet(f"{path}/source=crawl")
+    recovered = recovery.recover_missing_records(pages, read_page_refetches(spark, tables))
+    recovered.write.mode("overwrite").parquet(f"{path}/source=repair")
+    return spark.read.parquet(f"{path}/source=repair")
+
+
+def field_coverage_per_run(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each field was found per run, and the change since the run before."""
+    pages = _crawl(spark, tables)
+    return crawl.field_coverage_per_run(pages.listing_rows(), pages.detail_rows())
+
+
 def crawl_funnel_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rows surviving each crawl stage, per run."""
     return crawl.crawl_funnel_counts(_crawl(spark, tables))
@@ -447,6 +477,13 @@ def upsert_latest_records(spark: SparkSession, tables: str, output: str | None =
     return incremental.latest_view(incremental.upsert_into(spark, path, _crawl(spark, tables).records()))
 
 
+def record_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every version of each game's raw record, merged into a history table."""
+    path = output or scratch_path(spark, "record_history")
+    records = _crawl(spark, tables).records()
+    return incremental.history_view(incremental.upsert_into(spark, path, records, incremental.merge_history))
+
+
 def incremental_catalog_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Runs loaded one after another into an append-only catalogue keyed by game_key."""
     records = materialize(_crawl(spark, tables).records())
@@ -510,23 +547,6 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 # checked on its own: scans, the two general extractors with the store's
 # rules, each field rule, each filter, each published table, and each key.
 
-# Field rules of the store's listing rows and detail pages, for the general extractors.
-LISTING_RULES = {
-    "name": "div.search_name span.title::text",
-    "release_text": "div.search_released::text",
-    "original_price_text": "div.discount_original_price::text",
-    "final_price_text": "div.discount_final_price::text",
-    "link": "a::attr(href)",
-}
-DETAIL_RULES = {
-    "description_nodes": "div#game_area_description *::text",
-    "review_summary": "div.summary.column span.game_review_summary::text",
-    "developer": "div#developers_list a::text",
-    "publisher": "div.summary.column a::text",
-    "game_tag": "div.glance_tags_ctn.popular_tags_ctn a.app_tag::text",
-    "requirement_lines": "div.game_area_sys_req_leftCol ul.bb_ul li::text",
-}
-
 
 def scan_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Stored pages read with their explicit schema."""

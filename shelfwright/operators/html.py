@@ -21,6 +21,8 @@ import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+import pandas as pd
+
 # Elements that never have content.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -248,6 +250,11 @@ def resolve_link(base: str | None, href: str | None) -> str | None:
         return None
 
 
+def resolve_links(bases: pd.Series, links: pd.Series) -> pd.Series:
+    """``resolve_link`` over columns."""
+    return pd.Series([resolve_link(base, link) for base, link in zip(bases, links)], dtype=object)
+
+
 _ROW_FIELDS = {k: _C[k] for k in ("name", "released", "original", "final")}
 _DETAIL_FIELDS = {k: _C[k] for k in ("description", "review", "developer", "publisher", "tag", "requirements")}
 
@@ -367,92 +374,3 @@ def link_batches(batches, arrow_schema):
                 )
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-
-
-# --- general field rules ---------------------------------------------------------
-
-_RULE = re.compile(r"^(?P<sel>.*?)(?:\s+(?P<star>\*))?::(?P<what>text|attr\((?P<attr>[-_a-zA-Z0-9:]+)\))$")
-
-
-def compile_rule(rule: str) -> tuple:
-    """Compile ``'sel::text'``, ``'sel *::text'`` or ``'sel::attr(name)'``.
-
-    ``::text`` yields the text nodes directly inside each match; ``*::text``
-    those directly inside every element below a match; ``::attr(name)`` the
-    attribute value of each match that has it.
-    """
-    m = _RULE.match(rule.strip())
-    if not m:
-        raise ValueError(f"unsupported rule: {rule!r}")
-    sel = m.group("sel").strip()
-    if m.group("star"):
-        kind = "descendant_text"
-    elif m.group("attr"):
-        kind = "attr"
-    else:
-        kind = "text"
-    return compile_selector(sel), kind, m.group("attr")
-
-
-def apply_rule(scope: Element, compiled: tuple) -> list[str]:
-    """All values a compiled rule yields under ``scope``, in document order."""
-    compounds, kind, attr = compiled
-    out: list[str] = []
-    for element in select(scope, compounds):
-        if kind == "text":
-            out.extend(element.own_texts())
-        elif kind == "attr":
-            if attr in element.attrs:
-                out.append(element.attrs[attr])
-        else:
-            stack = [c for c in reversed(element.children) if not isinstance(c, str)]
-            while stack:
-                child = stack.pop()
-                out.extend(child.own_texts())
-                stack.extend(c for c in reversed(child.children) if not isinstance(c, str))
-    return out
-
-
-def _field_values(scope: Element, fields: dict, many: frozenset, links: frozenset, base: str) -> dict:
-    values = {}
-    for name, compiled in fields.items():
-        found = apply_rule(scope, compiled)
-        if name in links:
-            found = [resolve_link(base, v) for v in found]
-        values[name] = found if name in many else (found[0] if found else None)
-    return values
-
-
-def rows_batches(batches, arrow_schema, row_rule, fields, many, links):
-    """mapInArrow body of the general row extractor (one row per row-selector match)."""
-    import pyarrow as pa
-
-    for batch in batches:
-        out: list[dict] = []
-        for page in batch.to_pylist():
-            try:
-                root = parse_html(page["html"])
-                for pos, row in enumerate(select(root, row_rule)):
-                    out.append({"page_id": page["page_id"], "url": page["url"], "row_pos": pos, "error": None,
-                                **_field_values(row, fields, many, links, page["url"])})
-            except Exception as exc:  # a bad page must not fail the task
-                out.append({"page_id": page["page_id"], "url": page["url"], "row_pos": None,
-                            "error": f"{type(exc).__name__}: {exc}"})
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-
-
-def fields_batches(batches, arrow_schema, fields, many, links):
-    """mapInArrow body of the general field extractor (one row per page)."""
-    import pyarrow as pa
-
-    for batch in batches:
-        out: list[dict] = []
-        for page in batch.to_pylist():
-            try:
-                values = _field_values(parse_html(page["html"]), fields, many, links, page["url"])
-                out.append({"page_id": page["page_id"], "url": page["url"], "error": None, **values})
-            except Exception as exc:  # a bad page must not fail the task
-                out.append({"page_id": page["page_id"], "url": page["url"], "error": f"{type(exc).__name__}: {exc}"})
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)

@@ -3,7 +3,7 @@
 Choosing the response that counts for a (crawl run, URL) needs only fetch
 metadata, so it is a small partial aggregation; the hot listing URL that is
 re-fetched all the time collapses inside each task before any shuffle.
-Parsing happens where pages are scanned, so HTML is never shuffled; the
+Only extracted fields are joined and grouped, never HTML; the
 extracted rows are then kept only if they come from a winning fetch.
 """
 
@@ -12,10 +12,9 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from shelfwright import schemas
 from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, listing_page_no, page_kind, url_key
@@ -38,54 +37,50 @@ def with_page_kind(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT) -> Da
 def latest_page_fetches(pages: DataFrame) -> DataFrame:
     """The stored response each (crawl_id, url) uses, with its HTML and fetch count.
 
-    The winner is picked by a partial aggregation over a struct whose first
-    fields are (fetched_at, page_id), so each task forwards at most one
-    response per pair and a hot URL never gathers in one task.
+    The winner is picked from fetch times and ids alone, so a hot URL collapses
+    inside each task; the HTML is attached afterwards by the unique ``page_id``.
     """
-    win = F.max(F.when(is_usable(), F.struct("fetched_at", "page_id", "html")))
-    return (
+    win = F.max(F.when(is_usable(), F.struct("fetched_at", "page_id")))
+    winners = (
         pages.groupBy("crawl_id", "url")
         .agg(win.alias("_win"), F.count(F.lit(1)).cast("long").alias("n_fetches"))
         .filter(F.col("_win").isNotNull())
-        .select(
-            "crawl_id",
-            "url",
-            F.col("_win.page_id").alias("page_id"),
-            F.col("_win.fetched_at").alias("fetched_at"),
-            F.col("_win.html").alias("html"),
-            "n_fetches",
-        )
+        .select("crawl_id", "url", "_win.page_id", "_win.fetched_at", "n_fetches")
+    )
+    return winners.join(pages.select("page_id", "html"), "page_id").select(
+        "crawl_id", "url", "page_id", "fetched_at", "html", "n_fetches"
     )
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Give the parser at least one partition per core.
-
-    Large inputs already arrive as many file splits and are left as they
-    are; a small input in one big row group would otherwise parse on a
-    single core.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+def _spread(pages: DataFrame, min_tasks: int | None) -> DataFrame:
+    """Hand the parser at least ``min_tasks`` partitions (default: one per core)."""
+    wanted = pages.sparkSession.sparkContext.defaultParallelism if min_tasks is None else min_tasks
+    return pages.repartition(wanted) if pages.rdd.getNumPartitions() < wanted else pages
 
 
 def parse_pages(
-    pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT, kinds=("listing", "detail")
+    pages: DataFrame,
+    layout: StoreLayout = DEFAULT_LAYOUT,
+    kinds=("listing", "detail"),
+    min_tasks: int | None = None,
 ) -> DataFrame:
     """Parse every usable page of the given kinds, once, in Arrow batches.
 
     Returns PARSED_PAGE rows: one per game row of a listing page, one per
     detail page, and one error row (``error`` set) per page that failed.
+
+    Parsing is the slow part, so pages that arrive in fewer than ``min_tasks``
+    splits are first spread over that many tasks, which moves their HTML once.
+    By default that is one task per core; 0 parses pages where they are read.
     """
-    candidates = (
-        with_page_kind(pages, layout)
-        .filter(is_usable() & F.col("kind").isin(list(kinds)))
-        .select("page_id", "crawl_id", "url", "fetched_at", "html", "kind")
-    )
+    return parse_as_marked(with_page_kind(pages, layout).filter(F.col("kind").isin(list(kinds))), min_tasks)
+
+
+def parse_as_marked(pages: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """``parse_pages`` for usable pages whose ``kind`` is already given, whatever their address."""
+    candidates = pages.filter(is_usable()).select("page_id", "crawl_id", "url", "fetched_at", "html", "kind")
     arrow_schema = to_arrow_schema(schemas.PARSED_PAGE)
-    return _spread(candidates).mapInArrow(
+    return _spread(candidates, min_tasks).mapInArrow(
         lambda batches: html_ops.extract_batches(batches, arrow_schema), schemas.PARSED_PAGE
     )
 
@@ -169,58 +164,22 @@ def extract_detail_fields(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT
     return detail_rows(parsed)
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """Every hyperlink of every usable stored page, resolved against the page URL."""
+def extract_links(pages: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Every hyperlink of every usable stored page, resolved against the page URL.
+
+    ``min_tasks`` works as in ``parse_pages``.
+    """
     usable = pages.filter(is_usable()).select("page_id", "url", "html")
     arrow_schema = to_arrow_schema(schemas.PAGE_LINKS)
-    links = _spread(usable).mapInArrow(
+    links = _spread(usable, min_tasks).mapInArrow(
         lambda batches: html_ops.link_batches(batches, arrow_schema), schemas.PAGE_LINKS
     )
     return links.filter(F.col("error").isNull()).drop("error")
 
 
-# --- general extractors with caller-supplied rules ------------------------------------
-
-
-def _rule_schema(prefix: list, fields: dict, many: set) -> StructType:
-    extra = [
-        StructField(name, ArrayType(StringType()) if name in many else StringType()) for name in fields
-    ]
-    return StructType(prefix + extra + [StructField("error", StringType())])
-
-
-def extract_rows(
-    pages: DataFrame, row_selector: str, fields: dict[str, str], many=(), links=()
-) -> DataFrame:
-    """One row per element matching ``row_selector`` on each page, fields scoped to it.
-
-    ``fields`` maps output names to rules (``'sel::text'``, ``'sel *::text'``,
-    ``'sel::attr(name)'``); a field takes its first value, or every value if
-    named in ``many``; names in ``links`` are resolved against the page URL.
-    Columns: page_id, url, row_pos, the fields, error.
-    """
-    compiled = {name: html_ops.compile_rule(rule) for name, rule in fields.items()}
-    row_rule = html_ops.compile_selector(row_selector)
-    schema = _rule_schema(
-        [StructField("page_id", LongType()), StructField("url", StringType()), StructField("row_pos", IntegerType())],
-        fields, set(many),
-    )
-    arrow_schema = to_arrow_schema(schema)
-    many_set, link_set = frozenset(many), frozenset(links)
-    return _spread(pages.select("page_id", "url", "html").filter(F.col("html").isNotNull())).mapInArrow(
-        lambda b: html_ops.rows_batches(b, arrow_schema, row_rule, compiled, many_set, link_set), schema
-    )
-
-
-def extract_fields(pages: DataFrame, fields: dict[str, str], many=(), links=()) -> DataFrame:
-    """One row per page with each rule's first value (or all values if named in ``many``)."""
-    compiled = {name: html_ops.compile_rule(rule) for name, rule in fields.items()}
-    schema = _rule_schema([StructField("page_id", LongType()), StructField("url", StringType())], fields, set(many))
-    arrow_schema = to_arrow_schema(schema)
-    many_set, link_set = frozenset(many), frozenset(links)
-    return _spread(pages.select("page_id", "url", "html").filter(F.col("html").isNotNull())).mapInArrow(
-        lambda b: html_ops.fields_batches(b, arrow_schema, compiled, many_set, link_set), schema
-    )
+def resolved_link(base: Column, link: Column) -> Column:
+    """``link`` made absolute against the address ``base``; NULL when it cannot be resolved."""
+    return F.pandas_udf(html_ops.resolve_links, "string")(base, link)
 
 
 # Equivalent DuckDB SQL over the store_pages view, an independent check used by tests.

@@ -16,6 +16,7 @@ from shelfwright.functions.text import has_content, scrub_text
 from shelfwright.operators.sequence import with_sequence
 
 SCRUBBED_COLUMNS = ["name", "publisher", "developer", "description"]
+UNNUMBERED_COLUMNS = [c for c in schemas.CLEAN_COLUMNS if c not in ("game_id", "publisher_id")]
 
 
 def scrub_documents(df: DataFrame) -> DataFrame:
@@ -78,6 +79,15 @@ def number_and_clean(raw: DataFrame, order_by: list[str], keep: list[str] | None
     return numbered.filter(F.col("in_bounds")).select(*keep, *schemas.CLEAN_COLUMNS)
 
 
+def clean_without_ids(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """The clean catalogue's rows without ids, with the ``keep`` columns in front.
+
+    Nothing is numbered, so rows can be cleaned as they arrive.
+    """
+    derived = with_derived_fields(require_developer(scrub_documents(raw)))
+    return derived.filter(F.col("in_bounds")).select(*keep, *UNNUMBERED_COLUMNS)
+
+
 def clean_catalog(docs: DataFrame) -> DataFrame:
     """The clean wide catalogue table from the raw record collection.
 

@@ -17,7 +17,6 @@ from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, host_in_doma
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.filters import require_any_price, require_fields
 from shelfwright.operators.sequence import with_sequence
-from shelfwright.session import materialize
 
 DEFAULT_FIRST_PAGE = 1
 DEFAULT_LAST_PAGE = 179
@@ -86,23 +85,27 @@ class CrawlPages:
         self.pages = pages
         self.runs = runs
         self.layout = layout
-        parsed = page_ops.parse_once(pages, layout) if parsed is None else materialize(parsed)
-        self.parsed = materialize(page_ops.keep_latest(parsed))
+        self.parsed = page_ops.keep_latest(page_ops.parse_once(pages, layout) if parsed is None else parsed)
 
     # Listing side ---------------------------------------------------------
     def listing_rows(self) -> DataFrame:
         """Rows of extract_listing_rows."""
         return page_ops.listing_rows(self.parsed, self.layout)
 
-    def seeded_listing_rows(self) -> DataFrame:
-        """Listing rows of pages whose URL follows the run's seed template, with any page number."""
+    def marked_listing_rows(self) -> DataFrame:
+        """Listing rows with ``followed``: whether the crawler would follow their link.
+
+        It follows links inside the run's allowed domain on pages whose URL comes
+        from the run's seed template, with any page number.
+        """
         rows = page_ops.listing_rows(self.parsed, self.layout, extra=["url"])
-        seeded = rows.join(self.runs.select("crawl_id", "seed_template"), "crawl_id")
-        expected = F.replace(F.col("seed_template"), F.lit("{page}"), F.col("page_no").cast("string"))
-        return seeded.filter(F.col("url") == expected).drop("url", "seed_template")
+        seeds = self.runs.select("crawl_id", "seed_template", "allowed_domain")
+        seeded = F.replace(F.col("seed_template"), F.lit("{page}"), F.col("page_no").cast("string")) == F.col("url")
+        followed = F.coalesce(seeded & host_in_domain(F.col("link"), F.col("allowed_domain")), F.lit(False))
+        return rows.join(seeds, "crawl_id", "left").withColumn("followed", followed).drop("url", *seeds.columns[1:])
 
     def in_domain(self) -> DataFrame:
-        return filter_domains(self.seeded_listing_rows(), self.runs)
+        return self.marked_listing_rows().filter("followed").drop("followed")
 
     def links(self) -> DataFrame:
         return dedupe_links(self.in_domain())
@@ -158,14 +161,16 @@ def latest_detail_per_key(details: DataFrame) -> DataFrame:
     )
 
 
-def join_listing_detail(links: DataFrame, details: DataFrame) -> DataFrame:
-    """Attach each followed link to its detail page of the same run; no page, no row.
+def join_listing_detail(links: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach each followed link to its detail page of the same run.
+
+    A link without a page gives no row, or with ``how="left"`` one without detail fields.
 
     Both sides are aggregated on (crawl_id, url_key) first, so they arrive
     partitioned on the join key and the join adds no further shuffle.
     """
     detail = latest_detail_per_key(details)
-    joined = links.join(detail, ["crawl_id", "url_key"], "inner")
+    joined = links.join(detail, ["crawl_id", "url_key"], how)
     return joined.select(
         "crawl_id",
         "url_key",
@@ -184,8 +189,8 @@ def _present(c: F.Column) -> F.Column:
     return c.isNotNull() & (c != "")
 
 
-def raw_fields(joined: DataFrame) -> DataFrame:
-    """The crawler's field rules, before its completeness checks."""
+def raw_fields(joined: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The crawler's field rules, before its completeness checks; ``extra`` columns are carried along."""
     final = rules.parse_price(F.col("final_price_text"))
     lines = F.coalesce(F.col("requirement_lines"), F.array().cast("array<string>"))
     return joined.select(
@@ -207,6 +212,7 @@ def raw_fields(joined: DataFrame) -> DataFrame:
         first_ram_line(lines).alias("minimum_ram"),
         first_storage_line(lines).alias("minimum_rom"),
         first_cpu_line(lines).alias("minimum_cpu"),
+        *extra,
     )
 
 
@@ -229,33 +235,66 @@ def raw_records(joined: DataFrame) -> DataFrame:
     return require_any_price(require_fields(raw_fields(joined))).select(*RECORD_COLUMNS)
 
 
+def free_game_records(joined: DataFrame) -> DataFrame:
+    """Raw records of free games, priced at zero.
+
+    A charged price is free when it reads ``free``, in any case, alone or before
+    words without digits (``Free To Play``).
+    """
+    free = strip_text(F.col("final_price_text")).rlike(r"(?iU)^free([\s\x{1c}-\x{1f}][^0-9]*)?\z")
+    priced = joined.filter(free).withColumn("final_price_text", F.lit("0"))
+    return require_fields(raw_fields(priced)).select(*RECORD_COLUMNS)
+
+
 # --- run reports ---------------------------------------------------------------
 
 
 def crawl_funnel_counts(crawl: CrawlPages) -> DataFrame:
-    """Per crawl run, rows surviving each stage from listing rows to raw records."""
-
-    def per_run(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("crawl_id").agg(F.count(F.lit(1)).cast("long").alias(name))
-
-    fields = raw_fields(crawl.joined())
-    complete = is_complete(fields)
-    # One aggregation over the joined rows yields the last three stages.
-    detail_stages = fields.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_with_detail"),
-        F.count_if(complete).cast("long").alias("n_complete"),
-        F.count_if(complete & has_price()).cast("long").alias("n_records"),
+    """Per crawl run, rows surviving each stage from listing rows to raw records.
+
+    One count over the listing rows and one over the followed links give all stages.
+    """
+    n = F.count(F.lit(1))
+    listed = crawl.marked_listing_rows().groupBy("crawl_id").agg(
+        n.alias("n_listing_rows"), F.count_if("followed").alias("n_in_domain")
+    )
+    fields = raw_fields(join_listing_detail(crawl.links(), crawl.detail_rows(), "left"), extra=("detail_url",))
+    complete = F.col("detail_url").isNotNull() & is_complete(fields)
+    followed = fields.groupBy("crawl_id").agg(
+        n.alias("n_links"),
+        F.count("detail_url").alias("n_with_detail"),
+        F.count_if(complete).alias("n_complete"),
+        F.count_if(complete & has_price()).alias("n_records"),
+    )
+    stages = ["n_links", "n_with_detail", "n_complete", "n_records"]
+    return listed.join(followed, "crawl_id", "left").fillna(0, subset=stages).select(
+        "crawl_id", "n_listing_rows", "n_in_domain", *stages
+    )
+
+
+def field_coverage_per_run(listing: DataFrame, details: DataFrame) -> DataFrame:
+    """Per crawl run and extracted field: how often it was found, and the change since the run before.
+
+    A sudden drop shows that the store changed its markup. The window holds one
+    field's rates, one per run.
+    """
+
+    def filled(df: DataFrame, name: str) -> F.Column:
+        found = F.size(name) > 0 if df.schema[name].dataType.typeName() == "array" else F.length(strip_text(F.col(name))) > 0
+        return F.count_if(found)
+
+    def counts(df: DataFrame, fields: list[str]) -> DataFrame:
+        per_run = df.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_rows"), *[filled(df, f).alias(f) for f in fields])
+        return per_run.unpivot(["crawl_id", "n_rows"], fields, "field", "n_filled")
+
+    rates = counts(listing, LISTING_FIELDS).unionByName(counts(details, DETAIL_FIELDS)).withColumn(
+        "fill_rate", F.col("n_filled") / F.col("n_rows")
+    )
+    before = F.lag("fill_rate").over(Window.partitionBy("field").orderBy("crawl_id"))
+    return rates.withColumn("prev_fill_rate", before).select(
+        "crawl_id", "field", "n_rows", "n_filled", "fill_rate", "prev_fill_rate",
+        (F.col("fill_rate") - F.col("prev_fill_rate")).alias("change"),
     )
-    stages = [
-        per_run(crawl.in_domain(), "n_in_domain"),
-        per_run(crawl.links(), "n_links"),
-        detail_stages,
-    ]
-    out = per_run(crawl.listing_rows(), "n_listing_rows")
-    for stage in stages:
-        out = out.join(stage, "crawl_id", "left")
-    names = ["n_in_domain", "n_links", "n_with_detail", "n_complete", "n_records"]
-    return out.fillna(0, subset=names).select("crawl_id", "n_listing_rows", *names)
 
 
 def missing_detail_pages(crawl: CrawlPages) -> DataFrame:

@@ -29,6 +29,18 @@ STORE_PAGES = StructType(
     ]
 )
 
+PAGE_REFETCHES = StructType(
+    [
+        StructField("refetch_id", LongType()),
+        StructField("url", StringType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("status", IntegerType()),
+        StructField("location", StringType()),
+        StructField("html", StringType()),
+        StructField("crawl_id", LongType()),
+    ]
+)
+
 CRAWL_RUNS = StructType(
     [
         StructField("crawl_id", LongType()),

@@ -28,6 +28,11 @@ def read_store_pages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schemas.STORE_PAGES).parquet(table_path(base, "store_pages"))
 
 
+def read_page_refetches(spark: SparkSession, base: str) -> DataFrame:
+    """Responses of the repair fetches after each run, redirects included."""
+    return spark.read.schema(schemas.PAGE_REFETCHES).parquet(table_path(base, "page_refetches"))
+
+
 def read_game_docs(spark: SparkSession, base: str) -> DataFrame:
     """The append-only raw record collection, as a columnar dump."""
     return spark.read.schema(schemas.GAME_DOCS).parquet(table_path(base, "game_docs"))
