@@ -544,8 +544,8 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 # --- single operators over the whole tables ---------------------------------------------
 #
 # Each job below returns one operator's own output, so it can be run and
-# checked on its own: scans, the two general extractors with the store's
-# rules, each field rule, each filter, each published table, and each key.
+# checked on its own: scans, each field rule, each filter, each published
+# table, and each key.
 
 
 def scan_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -558,25 +558,6 @@ def scan_records(spark: SparkSession, tables: str) -> DataFrame:
     return read_game_docs(spark, tables)
 
 
-def _usable_of_kind(spark: SparkSession, tables: str, kind: str) -> DataFrame:
-    pages = page_ops.with_page_kind(read_store_pages(spark, tables))
-    return pages.filter(page_ops.is_usable() & (F.col("kind") == kind))
-
-
-def extract_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """General row extractor with the listing rules: one row per game row of each usable listing page."""
-    return page_ops.extract_rows(
-        _usable_of_kind(spark, tables, "listing"), "a.search_result_row", LISTING_RULES, links=("link",)
-    )
-
-
-def extract_fields(spark: SparkSession, tables: str) -> DataFrame:
-    """General field extractor with the detail rules: one row per usable detail page."""
-    return page_ops.extract_fields(
-        _usable_of_kind(spark, tables, "detail"), DETAIL_RULES, many=("description_nodes", "requirement_lines")
-    )
-
-
 def _listing_field(spark: SparkSession, tables: str, column) -> DataFrame:
     return extract_listing_rows(spark, tables).select("crawl_id", "page_no", "row_pos", column)
 
