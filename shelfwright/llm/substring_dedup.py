@@ -14,9 +14,10 @@ up. The words covered by copied windows are the duplicate spans. The result is
 the same as comparing every window with every earlier document.
 
 Only hashes are compared across tasks. Before each exchange, every task settles
-the repeats it can see in its own slice of the corpus and passes on one open row
-per key, so a passage that a third of all documents share reaches the deciding
-task once per slice, not once per document.
+the repeats it can see in its own slice of the corpus and passes on at most two
+open rows per anchor, so a passage that a third of all documents share reaches the
+deciding task once or twice per slice, not once per document. Two rows with
+different keys are enough to tell the deciding task that an anchor has several.
 """
 
 from __future__ import annotations
@@ -131,12 +132,17 @@ def _compare(slot: np.ndarray, key: np.ndarray, doc: np.ndarray) -> tuple[np.nda
 
 
 def _slice_keys(slot: np.ndarray, key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
-    """Settle what one slice of the corpus shows, leaving one open row per slot.
+    """Settle what one slice of the corpus shows, leaving one open row per slot, or two if it holds several keys.
 
-    Settled rows get a slot of their own, so that they spread evenly.
+    The two have different keys: whoever meets them knows that the first document
+    of every key in the slot needs a check, also of keys that other slices hold
+    alone. Settled rows get a slot of their own, so that they spread evenly.
     """
     slot, key, doc, state = _compare(slot, key, doc)
-    reopened = group_starts(slot) & (state == CHECK)
+    firsts, new_slot = np.flatnonzero(group_starts(slot, key)), group_starts(slot)
+    second = firsts[1:][new_slot[firsts[:-1]] & ~new_slot[firsts[1:]]]
+    reopened = new_slot & (state == CHECK)
+    reopened[second] = True
     own = mix(key.astype(U64) + mix(doc.astype(U64))).astype(np.int64)
     columns = [np.where(state == OPEN, slot, own), key, doc, state]
     again = [slot[reopened], key[reopened], doc[reopened], np.full(reopened.sum(), OPEN)]

@@ -49,6 +49,20 @@ def test_same_as_comparing_all_windows(spark, seed, window):
     assert got == {d: v[:3] for d, v in brute(docs, window).items()}
 
 
+def test_passage_whose_copies_lie_in_several_slices(spark):
+    """Documents 0 and 5 are equal, 3 quotes them with other words around; 0 lies in a slice of its own."""
+    rng = random.Random(5)
+    docs = []
+    for case in range(0, 400, 10):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(30)]
+        quote = [f"a{case}", *text[5:22], f"b{case}"]
+        docs += [(case, " ".join(text)), (case + 3, " ".join(quote)), (case + 5, " ".join(text))]
+    slices = [[d for d in docs if d[0] % 10 == 0], [d for d in docs if d[0] % 10]]
+    rows = spark.sparkContext.parallelize(slices, 2).flatMap(list)
+    got = {r[0]: tuple(r[1:]) for r in digest_kept_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {d: v[:3] for d, v in brute(docs, 13).items()}
+
+
 def test_cut_texts_keep_the_other_words_and_columns(spark):
     docs = made_up_docs(4)
     df = spark.createDataFrame(
