@@ -7,9 +7,11 @@ that differ in one letter part is where its text begins. If a longer prefix
 changes what was already written, the template rewrites history: this is
 reported, and turns written before the change no longer count as located.
 
-Conversations are rendered in windows of at most ``WINDOW`` turn numbers. That
-keeps the work linear in a conversation's length and spreads a conversation that
-holds a large part of all rows over many tasks.
+A template may look at the whole conversation, so conversations are rendered whole.
+Only a template declared ``concatenating``, which writes every turn without regard
+to the others, is rendered in windows of at most ``WINDOW`` turn numbers. That keeps
+the work linear in a conversation's length and spreads a conversation that holds a
+large part of all rows over many tasks.
 """
 
 from __future__ import annotations
@@ -46,6 +48,13 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
+def concatenating(template: Template) -> Template:
+    """Declare that ``template`` of some turns is always the joined output for each turn alone."""
+    template.concatenating = True
+    return template
+
+
+@concatenating
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: every turn between marks, control strings inside escaped."""
     return "".join(f"<|im_start|>{_role_line(role)}\n{escape(text)}\n<|im_end|>\n" for role, text in turns)
@@ -90,14 +99,17 @@ def locate_texts(template: Template, turns: list[Turn]) -> tuple[str, list[tuple
 def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) and mark what the model should learn.
 
-    One row per window of a conversation: ``conv_id``, ``part`` (in order),
+    One row per conversation, or per window of it if the template is declared
+    ``concatenating``: ``conv_id``, ``part`` (in order),
     ``formatted``, ``learned`` (spans of the assistant's texts in ``formatted``,
     in code points) and ``rewrites_history``. Turns come by number, null numbers
     first; ties by role, then text. Null roles and texts count as empty.
     """
+    most = WINDOW if getattr(template, "concatenating", False) else None
+    window = F.coalesce(F.floor(F.col("turn") / most), F.lit(-(1 << 62))) if most else F.lit(0)
     plain = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / WINDOW), F.lit(-(1 << 62))).cast("long").alias("window"),
+        window.cast("long").alias("window"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
@@ -106,7 +118,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
         plain.repartition("conv_id", "window")
         .sortWithinPartitions("conv_id", "window", "turn", "role", "text")
         .mapInArrow(
-            lambda it: _render(it, template),
+            lambda it: _render(it, template, most),
             "conv_id long, part struct<window: long, piece: long>, formatted string, "
             "learned array<struct<start: int, end: int>>, rewrites_history boolean",
         )
@@ -141,7 +153,8 @@ _FORMATTED = pa.schema([
 ])
 
 
-def _render(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
+def _render(batches: Iterator[pa.RecordBatch], template: Template, most: int | None) -> Iterator[pa.RecordBatch]:
+    """Render every window, in pieces of ``most`` turns if that is given."""
     group, piece, turns = None, 0, []
 
     def rendered() -> pa.RecordBatch:
@@ -154,7 +167,7 @@ def _render(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[p
     for batch in batches:
         for row in batch.to_pylist():
             here = (row["conv_id"], row["window"])
-            if turns and (here != group or len(turns) == WINDOW):
+            if turns and (here != group or len(turns) == most):
                 yield rendered()
                 piece, turns = piece + 1 if here == group else 0, []
             group = here

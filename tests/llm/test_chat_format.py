@@ -35,6 +35,23 @@ def test_template_that_drops_old_thoughts_is_noticed():
     assert places == [(6, 8), None, (32, 35)]
 
 
+def test_template_sees_the_whole_conversation(spark):
+    def with_header(turns):
+        system = next((t for r, t in turns if r == "system"), "")
+        return "<start>" + "".join(f"[{system}] {r}: {t};" for r, t in turns if r != "system")
+
+    def forgetful(turns):
+        return "".join(f"{r}: {t if i > len(turns) - 3 else '...'};" for i, (r, t) in enumerate(turns))
+
+    turns = [("system", "be kind")] + [("assistant" if i % 2 else "user", f"text {i}") for i in range(1, 70)]
+    table = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    (row,) = format_conversations(table, with_header).collect()
+    assert row["formatted"] == with_header(turns)
+    assert [row["formatted"][a:b] for a, b in row["learned"]] == [t for r, t in turns if r == "assistant"]
+    (row,) = format_conversations(table.filter("turn in (31, 32, 33)"), forgetful).collect()
+    assert row["rewrites_history"] and row["formatted"] == forgetful(turns[31:34])
+
+
 def test_digests(spark):
     rng = random.Random(2)
     rows = []
