@@ -6,6 +6,10 @@ rarely part, and what one tree misses another finds. Thresholds are medians of a
 bounded sample; every vector is then routed down every tree and compared, in
 double precision, with the vectors that share a leaf.
 
+The number of trees follows from the data: they are drawn until a stated share of
+test pairs meets. Dense groups, which splits would cut at every level, are found in
+the sample and compared whole.
+
 Equal vectors are compared once. A leaf too large for one task is cut into parts
 and every pair of parts is compared in a task of its own, so a crowded leaf costs
 time but is never capped. A linked pair that meets in several leaves counts only
@@ -17,30 +21,35 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log2
+from math import ceil, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.groups import bounded_choice, group_starts, smallest_linked, whole_groups
+from shelfwright.llm.groups import bounded_choice, group_starts, whole_groups
 from shelfwright.llm.vectors import all_finite, matrix
 from shelfwright.operators.components import component_stars
 from shelfwright.session import materialize
 
 THRESHOLD = 0.9
-TREES = 8
+#: Share of pairs at the threshold that must meet in some leaf.
+RECALL = 0.999
 LEAF_ROWS = 512
-OVERLAP = 0.015
 SAMPLE_ROWS = 16384
 PART_ROWS = 2048
 FITTED_LEVELS = 12
+#: Trees of one depth; if they do not reach the recall, shallower ones are drawn.
+MOST_TREES = 64
+TEST_PAIRS = 2048
+#: Sampled vectors that a dense group must hold.
+GROUP_SAMPLE = 32
 
 
 @dataclass
-class Forest:
-    """``directions[tree, level]`` and, per tree and node in heap order, the split threshold.
+class Tree:
+    """A direction per level and, per node in heap order, the split threshold.
 
     Below the fitted levels, where the sample thins out, all nodes of a level
     share the threshold of the whole sample, so the size does not grow with the data.
@@ -51,50 +60,157 @@ class Forest:
     level_thresholds: np.ndarray
     overlap: float
 
+    def route(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, node) of every lowest node that each unit vector falls into."""
+        row, node = np.arange(len(unit)), np.ones(len(unit), np.int64)
+        for level, direction in enumerate(self.directions):
+            split = self.thresholds[node] if level < FITTED_LEVELS else self.level_thresholds[level]
+            side = (unit @ direction)[row] - split
+            low, high = side <= self.overlap, side > -self.overlap
+            row, node = np.concatenate((row[low], row[high])), np.concatenate((2 * node[low], 2 * node[high] + 1))
+        return row, node
+
+    def joins(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether each row of ``a`` shares a lowest node with the same row of ``b``."""
+        (row, node), (other, other_node) = self.route(a), self.route(b)
+        depth = len(self.directions) + 1
+        met = np.zeros(len(a), bool)
+        met[row[np.isin((row << depth) + node, (other << depth) + other_node)]] = True
+        return met
+
+
+@dataclass
+class Forest:
+    """Dense groups, each a leaf of its own, and trees for the vectors outside their cores.
+
+    The core of a group are the vectors linked with its centre. Whatever a core
+    vector links with lies within twice that angle of the centre, which is the
+    group's leaf, so all links of the core are found there.
+    """
+
+    centres: np.ndarray
+    trees: list[Tree]
+    threshold: float
+
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) of every leaf that each unit vector falls into, by row and tree."""
-        trees, levels, _ = self.directions.shape
-        rows, leaves = [], []
-        for tree in range(trees):
-            row, node = np.arange(len(unit)), np.ones(len(unit), np.int64)
-            for level in range(levels):
-                fitted = level < FITTED_LEVELS
-                split = self.thresholds[tree][node] if fitted else self.level_thresholds[tree, level]
-                side = (unit @ self.directions[tree, level])[row] - split
-                low, high = side <= self.overlap, side > -self.overlap
-                row, node = np.concatenate((row[low], row[high])), np.concatenate((2 * node[low], 2 * node[high] + 1))
-            rows.append(row)
-            leaves.append(node + (tree << 48))
+        """(row, leaf) of every leaf that each unit vector falls into, by row and leaf."""
+        near = unit @ self.centres.T
+        row, group = np.nonzero(near >= _reach(self.threshold))
+        rows, leaves = [row], [group - len(self.centres)]
+        outside = np.flatnonzero(~_core(near, self.threshold).any(axis=1))
+        for k, tree in enumerate(self.trees):
+            row, node = tree.route(unit[outside])
+            rows.append(outside[row])
+            leaves.append(node + (k << 48))
         row, leaf = np.concatenate(rows), np.concatenate(leaves)
         order = np.lexsort((leaf, row))
         return row[order], leaf[order]
 
 
-def fit_forest(sample: np.ndarray, levels: int, trees: int = TREES, overlap: float = OVERLAP, seed: int = 7) -> Forest:
-    """Draw random directions and take each node's threshold from the sampled unit vectors that reach it."""
+def _core(near: np.ndarray, threshold: float) -> np.ndarray:
+    return near >= threshold + 1e-9
+
+
+def _reach(threshold: float) -> float:
+    """Cosine of twice the angle whose cosine is ``threshold``."""
+    return 2 * threshold**2 - 1 - 1e-9
+
+
+def fit_forest(sample: np.ndarray, rows: int, threshold: float, leaf_rows: int, recall: float, seed: int = 7) -> Forest:
+    """Groups and trees for ``rows`` unit vectors, of which ``sample`` is a choice.
+
+    Trees are drawn until the share ``recall`` of test pairs meets in some leaf.
+    The pairs are as far apart as links can be, so closer ones are found more often.
+    """
+    width = sample.shape[1]
+    if rows <= leaf_rows:
+        return Forest(np.zeros((0, width)), [_fit_tree(sample, 0, 0, None)], threshold)
     rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(trees, levels, sample.shape[1]))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    projected = np.einsum("sd,tld->tls", sample, directions)
-    level_thresholds = np.median(projected, axis=2)
-    thresholds = np.zeros((trees, 1 << min(levels, FITTED_LEVELS)))
-    for tree in range(trees):
-        node = np.ones(len(sample), np.int64)
-        for level in range(min(levels, FITTED_LEVELS)):
-            thresholds[tree, 1 << level : 2 << level] = level_thresholds[tree, level]
-            order = np.argsort(node, kind="stable")
-            for members in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
-                thresholds[tree, node[members[0]]] = np.median(projected[tree, level, members])
-            node = 2 * node + (projected[tree, level] > thresholds[tree][node])
-    return Forest(directions, thresholds, level_thresholds, overlap)
+    centres = _dense_groups(sample, threshold, max(GROUP_SAMPLE, leaf_rows * len(sample) / rows))
+    outside = sample[~_core(sample @ centres.T, threshold).any(axis=1)]
+    # Overlap makes each side hold more than half, so a few more levels are needed than log2 says.
+    levels = ceil(1.25 * log2(max(1, rows * len(outside) / len(sample) / leaf_rows)))
+    # A quarter of the usual distance, along a random direction, between vectors at the threshold.
+    overlap = 0.27 * sqrt(max(0, 2 - 2 * threshold) / width)
+    kinds = _test_pairs(outside, threshold, rng) if levels else []
+    for depth in range(levels, 0, -1):
+        trees, apart = [], [np.ones(len(a), bool) for a, _ in kinds]
+        while len(trees) < MOST_TREES:
+            trees.append(_fit_tree(outside, depth, overlap, rng))
+            apart = [left & ~trees[-1].joins(a, b) for left, (a, b) in zip(apart, kinds)]
+            if all(left.sum() <= (1 - recall) * len(left) for left in apart):
+                return Forest(centres, trees, threshold)
+    return Forest(centres, [_fit_tree(outside, 0, 0, rng)], threshold)
+
+
+def _dense_groups(sample: np.ndarray, threshold: float, least: float) -> np.ndarray:
+    """Centres of groups that hold ``least`` sampled vectors or more, largest first.
+
+    Splits would cut such a group again and again. A group is left to the trees if
+    its leaf would hold mostly other vectors.
+    """
+    rest, centres = sample.astype(np.float32), []
+    links = _count_links(rest, rest, threshold)
+    while threshold >= 0 and len(rest) and links.max() >= least:
+        linked = rest @ rest[np.argmax(links)] >= threshold
+        linked[np.argmax(links)] = True
+        centre = rest[linked].mean(axis=0, dtype=np.float64)
+        centre /= np.linalg.norm(centre)
+        core = rest @ centre >= threshold
+        if (sample @ centre >= _reach(threshold)).sum() <= 4 * core.sum():
+            centres.append(centre)
+        core |= linked
+        links = links[~core] - _count_links(rest[~core], rest[core], threshold)
+        rest = rest[~core]
+    return np.array(centres).reshape(-1, sample.shape[1])
+
+
+def _count_links(rows: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """With how many of ``others`` each row is linked."""
+    counts = [(rows[i : i + 512] @ others.T >= threshold).sum(axis=1) for i in range(0, len(rows), 512)]
+    return np.concatenate([np.zeros(0, np.int64), *counts])
+
+
+def _test_pairs(sample: np.ndarray, threshold: float, rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sampled vectors with a made-up partner exactly at the threshold, and with the farthest one they link with."""
+    a = sample[rng.permutation(len(sample))[:TEST_PAIRS]]
+    turn = rng.normal(size=a.shape)
+    turn -= (turn * a).sum(axis=1, keepdims=True) * a
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
+    made = _unit(threshold * a + sqrt(max(0, 1 - threshold**2)) * turn)
+    near = a.astype(np.float32) @ sample.astype(np.float32).T
+    near[near < threshold] = 2
+    farthest = near.argmin(axis=1)
+    found = near[np.arange(len(a)), farthest] < 1 - 1e-5
+    return [(a, made), (a[found], sample[farthest[found]])]
+
+
+def _fit_tree(sample: np.ndarray, levels: int, overlap: float, rng: np.random.Generator | None) -> Tree:
+    """Draw random directions and take each node's threshold from the sampled unit vectors that reach it."""
+    if not levels:
+        return Tree(np.zeros((0, sample.shape[1])), np.zeros(1), np.zeros(0), overlap)
+    directions = _unit(rng.normal(size=(levels, sample.shape[1])))
+    projected = directions @ sample.T
+    level_thresholds = np.median(projected, axis=1)
+    thresholds = np.zeros(1 << min(levels, FITTED_LEVELS))
+    node = np.ones(len(sample), np.int64)
+    for level in range(min(levels, FITTED_LEVELS)):
+        thresholds[1 << level : 2 << level] = level_thresholds[level]
+        # The middle row of every node, with rows in order of node and projection.
+        order = np.lexsort((projected[level], node))
+        first = np.flatnonzero(group_starts(node[order]))
+        size = np.diff(np.append(first, len(node)))
+        low, high = (projected[level][order[first + k]] for k in ((size - 1) // 2, size // 2))
+        thresholds[node[order[first]]] = (low + high) / 2
+        node = 2 * node + (projected[level] > thresholds[node])
+    return Tree(directions, thresholds, level_thresholds, overlap)
 
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    trees: int = TREES,
+    recall: float = RECALL,
     leaf_rows: int = LEAF_ROWS,
-    overlap: float = OVERLAP,
     part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
@@ -104,7 +220,8 @@ def near_duplicate_vectors(
     ``vec_id`` reachable by links, and ``kept`` marks the row that bears it.
     Vectors that are null, zero or hold null or non-finite components, and rows
     without an id, link with nothing. Only vectors of equal length are compared.
-    A repeated row counts as another row.
+    A repeated row counts as another row. Of the pairs just at the threshold, about
+    the share ``recall`` is found, whatever the number of rows; of closer ones, more.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     usable = F.col("vec_id").isNotNull() & all_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
@@ -113,7 +230,7 @@ def near_duplicate_vectors(
     )
     widths = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
     found = [
-        _compare_width(distinct.filter(F.size("embedding") == width), width, threshold, trees, leaf_rows, overlap, part_rows)
+        _compare_width(distinct.filter(F.size("embedding") == width), width, threshold, recall, leaf_rows, part_rows)
         for width in widths
     ]
     links = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
@@ -134,14 +251,12 @@ def near_duplicate_vectors(
 
 
 def _compare_width(
-    distinct: DataFrame, width: int, threshold: float, trees: int, leaf_rows: int, overlap: float, part_rows: int
+    distinct: DataFrame, width: int, threshold: float, recall: float, leaf_rows: int, part_rows: int
 ) -> DataFrame:
     """(id, links, root) found in every leaf, for vectors of one length."""
     n = distinct.count()
-    # Overlap makes each side hold more than half, so a few more levels are needed than log2 says.
-    levels = ceil(1.25 * log2(max(1, n / leaf_rows)))
     sample = np.array([r[0] for r in bounded_choice(distinct, ["id"], SAMPLE_ROWS).select("embedding").collect()], float)
-    forest = fit_forest(_unit(sample.reshape(-1, width)), levels, trees if levels else 1, overlap)
+    forest = fit_forest(_unit(sample.reshape(-1, width)), n, threshold, leaf_rows, recall)
     vector = distinct.schema["embedding"].dataType.simpleString()
     members = distinct.mapInArrow(
         lambda it: _route(it, forest, width), f"leaf long, id long, copies long, leaves array<long>, embedding {vector}"
@@ -210,7 +325,7 @@ def _compare_leaf(group: pa.Table, width: int, threshold: float) -> pa.RecordBat
         near &= part[:, None] != part[None, :]
     linked = np.flatnonzero(near.any(axis=1))
     near, ids, copies = near[np.ix_(linked, linked)], ids[linked], copies[linked]
-    root = smallest_linked(len(ids), *np.nonzero(near))
+    root = _smallest_met(near)
     leaf, leaves = group.column("leaf")[0].as_py(), group.column("leaves").take(pa.array(linked)).to_pylist()
     links = np.zeros(len(ids), np.int64)
     order = np.argsort(root, kind="stable")
@@ -220,6 +335,17 @@ def _compare_leaf(group: pa.Table, width: int, threshold: float) -> pa.RecordBat
     return pa.record_batch([ids, links, ids[root]], names=["id", "links", "root"])
 
 
+def _smallest_met(near: np.ndarray) -> np.ndarray:
+    """For each row, the first row that links connect it to; reads every row of ``near`` once."""
+    root = np.full(len(near), -1)
+    for first in range(len(near)):
+        reached = np.array([first]) if root[first] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            root[reached] = first
+            reached = np.flatnonzero(near[reached].any(axis=0) & (root < 0))
+    return root
+
+
 def _met_before(leaves: list[list[int]], leaf: int) -> np.ndarray:
     """For each pair of rows, whether they already share a leaf that comes before this one."""
     earlier = [[code for code in codes if code < leaf] for codes in leaves]

@@ -41,6 +41,18 @@ def test_forest_finds_what_all_pairs_find(spark):
     assert all(got[i][0] <= want[i][0] for i in want)
 
 
+def test_loose_group_with_a_third_of_all_rows_keeps_its_links(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(4500, 64))
+    rows[:1500] = rows[0] / np.linalg.norm(rows[0]) + rng.normal(size=(1500, 64)) * 0.295 / 8
+    want = brute(range(4500), rows, 0.9)
+    table = as_table(spark, range(4500), rows.tolist())
+    got = {r[0]: r[1] for r in near_duplicate_vectors(table, leaf_rows=50).collect()}
+    assert sum(n for n, _, _ in want.values()) > 1_000_000
+    assert sum(got.values()) >= 0.999 * sum(n for n, _, _ in want.values())
+    assert all(got[i] <= want[i][0] for i in want)
+
+
 def test_one_leaf_is_exact(spark):
     ids, rows = made_up_rows(2, n=1000)
     got = near_duplicate_vectors(as_table(spark, ids, rows.tolist()), leaf_rows=5000, part_rows=300).collect()
