@@ -1,17 +1,15 @@
-"""Removal of passages that repeat across documents, by relative Lempel-Ziv parsing.
-
-The reference is the whole corpus, cut into short blocks at content-defined
-anchors: the anchor of a window (a fixed number of consecutive words) is the
-smallest hash among the word groups in it, and a block is a run of windows with
-the same anchor. Equal passages are therefore cut into equal blocks, and every
-window lies in exactly one block.
-
-Each document is parsed greedily against the indexed blocks. A block that
-stands in an earlier document is copied whole, and neighbouring copied blocks
-grow into one factor. Where a factor ends, its last block agrees with the
-reference in the anchor but not as a whole; only there are single windows looked
-up. The words covered by copied windows are the duplicate spans. The result is
-the same as comparing every window with every earlier document.
+"""Removal of passages that repeat across documents, by hashes of blocks and windows.
+
+The whole corpus is cut into short blocks at content-defined anchors: the anchor of
+a window (a fixed number of consecutive words) is the smallest hash among the word
+groups in it, and a block is a run of windows with the same anchor. Equal passages
+are therefore cut into equal blocks, and every window lies in exactly one block.
+
+A block that stands in an earlier document is copied whole. A block that agrees
+with others in the anchor but not as a whole may share part of its windows with
+them; only there are single windows looked up. The words covered by copied windows
+are the duplicate spans. The result is the same as comparing every window with every
+earlier document.
 
 Only hashes are compared across tasks. Before each exchange, every task settles
 the repeats it can see in its own slice of the corpus and passes on at most two
