@@ -3,7 +3,8 @@
 The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality),
 ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and
 ``conversations`` (conv_id, turn, role, text). Jobs that tokenise read the byte-level
-BPE file in the folder that the environment variable ``TOKENIZER_DIR`` names.
+BPE file or the SentencePiece model in the folder that the environment variable
+``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -18,16 +19,19 @@ from shelfwright.llm import (
     chat_format,
     lm_scoring,
     packing,
+    piece_merges,
     quality,
     simhash_dedup,
     substring_dedup,
     url_filter,
     vector_dedup,
     vector_search,
+    whitening,
 )
 from shelfwright.llm.vectors import all_finite
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 #: Hosts and paths that are always allowed or blocked.
 URL_RULES = [
@@ -104,3 +108,16 @@ def search_nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2**52, F.floor(x).cast("double")).otherwise(x))
     vectors = vectors.select("vec_id", whole.alias("vector"))
     return vector_search.top_inner_products(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding, in whole 256ths, on the four whitened directions of largest variance."""
+    vectors = _table(spark, tables, "embeddings").filter(all_finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return whitening.whiten(vectors.select("vec_id", whole.alias("vector")))
+
+
+def digest_piece_encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count and digests of every document, encoded with SentencePiece and decoded again."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    return piece_merges.digest_round_trip(_table(spark, tables, "documents"), model)
