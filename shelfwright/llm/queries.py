@@ -20,6 +20,7 @@ from shelfwright.llm import (
     lm_scoring,
     packing,
     piece_merges,
+    prefix_trie,
     quality,
     simhash_dedup,
     substring_dedup,
@@ -76,6 +77,11 @@ def digest_chats(turns: DataFrame) -> DataFrame:
     return chat_format.digest_conversations(chat_format.format_conversations(turns))
 
 
+def count_shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversation prefixes, with what sharing each one saves."""
+    return prefix_trie.prefix_trie(turns, conversations)
+
+
 def score_documents_by_language_model(spark: SparkSession, tables: str) -> DataFrame:
     """How much more each document reads like the well-rated ones than like the whole corpus."""
     good = _table(spark, tables, "labels").filter(F.col("quality") == 1)
