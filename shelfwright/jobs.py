@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import text
 from shelfwright.functions import catalog as rules
+from shelfwright.operators import domains
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.integrity import foreign_key_violations, primary_key_violations, union_all
-from shelfwright.plans import analytics, catalog, crawl, documents, feeds, incremental, recovery, reports
+from shelfwright.plans import analytics, catalog, crawl, documents, feeds, fields, incremental, recovery, reports
 from shelfwright.plans.catalog import number_and_clean
 from shelfwright.plans.crawl import RECORD_COLUMNS, CrawlPages
+from shelfwright.plans.loads import CatalogLoads, load_runs
+from shelfwright.plans.page_store import PageStore
 from shelfwright.plans.publish import publish_catalog as publish
 from shelfwright.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_COLUMNS
 from shelfwright.session import materialize, scratch_path
@@ -96,12 +99,11 @@ def check_primary_key(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("table_name", "key", "reason", "n_rows")
 
 
-def check_foreign_key(spark: SparkSession, tables: str) -> DataFrame:
-    """Child rows whose game_id has no parent row in games."""
+def check_foreign_key(spark: SparkSession, tables: str, parents: str | None = None) -> DataFrame:
+    """Child rows whose game_id has no parent row in games, or none that fits the condition ``parents``."""
     split = catalog.split_catalog(materialize(_clean(spark, tables)))
-    found = union_all(
-        [foreign_key_violations(split[t], split["games"], k, t) for t, k in FOREIGN_KEYS.items()]
-    )
+    games = split["games"].filter(parents) if parents else split["games"]
+    found = union_all([foreign_key_violations(split[t], games, k, t) for t, k in FOREIGN_KEYS.items()])
     return found.select("table_name", "key", "n_rows").withColumnRenamed("key", "game_id")
 
 
@@ -207,6 +209,21 @@ def extract_links(spark: SparkSession, tables: str) -> DataFrame:
     return page_ops.extract_links(read_store_pages(spark, tables))
 
 
+def linked_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """Links, pages and hosts per linked domain, and whether the crawler may follow it."""
+    links = materialize(extract_links(spark, tables).select("page_id", "link"))
+    allowed = read_crawl_runs(spark, tables).select(F.col("allowed_domain").alias("domain"))
+    return domains.linked_domains(links, allowed)
+
+
+def page_content_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every distinct response body of the crawl and its repairs stored once, with its fetches counted."""
+    store = PageStore(spark, output or scratch_path(spark, "page_store"))
+    store.load(read_store_pages(spark, tables), "store_pages", "page_id")
+    store.load(read_page_refetches(spark, tables), "page_refetches", "refetch_id")
+    return store.report()
+
+
 # --- the crawl -------------------------------------------------------------------
 
 
@@ -277,6 +294,24 @@ def join_listing_detail(spark: SparkSession, tables: str) -> DataFrame:
     return _crawl(spark, tables).joined()
 
 
+def known_details_at_listing(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listed game with what its detail page said when it was listed."""
+    pages = read_store_pages(spark, tables)
+    parsed = page_ops.parse_once(pages)
+    links = CrawlPages(pages, read_crawl_runs(spark, tables), parsed=parsed).links(extra=("fetched_at",))
+    return crawl.known_details_at_listing(
+        materialize(links.withColumnRenamed("fetched_at", "listed_at")), page_ops.detail_fetches(parsed)
+    )
+
+
+def key_candidates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """How well each field, or two together, could identify a game, from summaries stored per run."""
+    path = output or scratch_path(spark, "key_summaries")
+    records = materialize(_crawl(spark, tables).records())
+    fields.summarize_candidates(records).write.mode("overwrite").partitionBy("crawl_id").parquet(path)
+    return fields.key_candidates(spark.read.parquet(path).withColumn("crawl_id", F.col("crawl_id").cast("long")))
+
+
 def pages_to_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Raw game records of every crawl run, written to a raw records table."""
     records = _crawl(spark, tables).records()
@@ -471,6 +506,17 @@ def crawl_to_catalog(spark: SparkSession, tables: str, output: str | None = None
     return clean
 
 
+def catalog_load_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every run loaded into the catalogue and then once more, with what each load added and violated."""
+    base = output or scratch_path(spark, "catalog_loads")
+    clean = crawl_to_catalog(spark, tables, f"{base}/flow")
+    clean.withColumn("crawl", F.col("crawl_id")).write.mode("overwrite").partitionBy("crawl").parquet(f"{base}/by_run")
+    runs = sorted(row.crawl_id for row in clean.select("crawl_id").distinct().collect())
+    loads = CatalogLoads(spark, f"{base}/catalog")
+    load_runs(loads, f"{base}/by_run", runs + runs)
+    return loads.history()
+
+
 def upsert_latest_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One current record per game, newest run winning, merged by url_key."""
     path = output or scratch_path(spark, "latest_records")
@@ -498,6 +544,13 @@ def feed_file_report(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.feed_file_report(read_feed_lines(spark, tables), read_crawl_runs(spark, tables))
 
 
+def feed_field_drift(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Fields and types of the feed's records per run; the records are stored with all their fields."""
+    path = output or scratch_path(spark, "whole_records")
+    fields.whole_records(read_feed_lines(spark, tables)).write.mode("overwrite").parquet(path)
+    return fields.feed_field_drift(spark.read.parquet(path))
+
+
 # --- analytics -------------------------------------------------------------------------
 
 

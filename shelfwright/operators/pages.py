@@ -152,6 +152,13 @@ def detail_rows(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return rows.withColumn("url_key", url_key(F.col("url"))).select(*DETAIL_COLUMNS, *(extra or []))
 
 
+def detail_fetches(parsed: DataFrame) -> DataFrame:
+    """Every usable fetch of a detail page, also those that gave no fields."""
+    return parsed.filter(F.col("kind") == "detail").withColumn("url_key", url_key(F.col("url"))).select(
+        *DETAIL_COLUMNS, "fetched_at", "page_id"
+    )
+
+
 def extract_listing_rows(pages: DataFrame, layout: StoreLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per game entry of the listing pages that count."""
     parsed = keep_latest(parse_once(pages, layout, kinds=("listing",)))

@@ -1,9 +1,9 @@
 """From stored crawl pages to the crawler's raw game records, and run reports.
 
 The crawler followed links one request at a time; here the same effects are
-relational: listing rows come from pages of the run's seed template, whatever
-their number, are filtered to the allowed domain, deduplicated per normalised link (an aggregation), and joined
-to the detail pages of the same run (an equi-join on (crawl_id, url_key)).
+relational: rows of all listing pages are filtered to the run's allowed domain,
+deduplicated per normalised link (an aggregation), and joined to the detail pages of
+the same run (an equi-join on (crawl_id, url_key)).
 """
 
 from __future__ import annotations
@@ -92,23 +92,18 @@ class CrawlPages:
         """Rows of extract_listing_rows."""
         return page_ops.listing_rows(self.parsed, self.layout)
 
-    def marked_listing_rows(self) -> DataFrame:
-        """Listing rows with ``followed``: whether the crawler would follow their link.
+    def marked_listing_rows(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Listing rows with ``followed``: whether their link stays in the run's allowed domain."""
+        rows = page_ops.listing_rows(self.parsed, self.layout, extra=list(extra))
+        domains = self.runs.select("crawl_id", "allowed_domain")
+        followed = host_in_domain(F.col("link"), F.col("allowed_domain"))
+        return rows.join(domains, "crawl_id", "left").withColumn("followed", followed).drop("allowed_domain")
 
-        It follows links inside the run's allowed domain on pages whose URL comes
-        from the run's seed template, with any page number.
-        """
-        rows = page_ops.listing_rows(self.parsed, self.layout, extra=["url"])
-        seeds = self.runs.select("crawl_id", "seed_template", "allowed_domain")
-        seeded = F.replace(F.col("seed_template"), F.lit("{page}"), F.col("page_no").cast("string")) == F.col("url")
-        followed = F.coalesce(seeded & host_in_domain(F.col("link"), F.col("allowed_domain")), F.lit(False))
-        return rows.join(seeds, "crawl_id", "left").withColumn("followed", followed).drop("url", *seeds.columns[1:])
+    def in_domain(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        return self.marked_listing_rows(extra).filter("followed").drop("followed")
 
-    def in_domain(self) -> DataFrame:
-        return self.marked_listing_rows().filter("followed").drop("followed")
-
-    def links(self) -> DataFrame:
-        return dedupe_links(self.in_domain())
+    def links(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        return dedupe_links(self.in_domain(extra), extra)
 
     # Detail side ----------------------------------------------------------
     def detail_rows(self) -> DataFrame:
@@ -129,14 +124,14 @@ def filter_domains(listing: DataFrame, runs: DataFrame) -> DataFrame:
     return kept.drop("allowed_domain")
 
 
-def dedupe_links(listing: DataFrame) -> DataFrame:
-    """One row per (crawl_id, url_key): the lowest (page_no, row_pos) listing row.
+def dedupe_links(listing: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (crawl_id, url_key): the lowest (page_no, row_pos) listing row, with its ``extra`` columns.
 
     A partial aggregation keeps the first position per key in each task, so
     a link listed on many pages is shuffled once per task, not per listing.
     """
     keyed = listing.withColumn("url_key", url_key(F.col("link")))
-    first = F.min(F.struct("page_no", "row_pos", *LISTING_FIELDS))
+    first = F.min(F.struct("page_no", "row_pos", *LISTING_FIELDS, *extra))
     return keyed.groupBy("crawl_id", "url_key").agg(
         first.alias("_first"), F.count(F.lit(1)).cast("long").alias("n_listed")
     ).select(
@@ -144,7 +139,7 @@ def dedupe_links(listing: DataFrame) -> DataFrame:
         "url_key",
         "_first.page_no",
         "_first.row_pos",
-        *[F.col(f"_first.{c}").alias(c) for c in LISTING_FIELDS],
+        *[F.col(f"_first.{c}").alias(c) for c in (*LISTING_FIELDS, *extra)],
         "n_listed",
     )
 
@@ -185,6 +180,36 @@ def join_listing_detail(links: DataFrame, details: DataFrame, how: str = "inner"
     )
 
 
+def known_details_at_listing(links: DataFrame, details: DataFrame) -> DataFrame:
+    """Each followed link with the newest detail page fetched before it was listed, from any run.
+
+    ``links`` carry ``listed_at``; ``details`` are all usable fetches of detail pages with
+    ``url_key``. A fetch is counted to the first listing after it and only the newest one
+    per listing is kept, in each task before the shuffle, so a page fetched all the time
+    costs little. What remains is one row per game and run, over which the newest is
+    carried forward.
+    """
+    listed = links.select("url_key", "crawl_id", "listed_at")
+    times = listed.groupBy("url_key").agg(F.sort_array(F.collect_set("listed_at")).alias("times"))
+    fields = ["review_summary", "developer", "publisher", "game_tag"]
+    fetch = F.struct(
+        F.col("fetched_at").alias("detail_fetched_at"),
+        F.col("page_id").alias("detail_page_id"),
+        F.col("crawl_id").alias("detail_crawl_id"),
+        *fields,
+    )
+    next_listing = F.get(F.filter("times", lambda t: t >= F.col("fetched_at")), F.lit(0))
+    newest = details.join(times, "url_key").select("url_key", next_listing.alias("listed_at"), fetch.alias("fetch")).filter(
+        "listed_at is not null"
+    ).groupBy("url_key", "listed_at").agg(F.max("fetch").alias("fetch"))
+    so_far = Window.partitionBy("url_key").orderBy("listed_at").rangeBetween(Window.unboundedPreceding, 0)
+    known = listed.join(newest, ["url_key", "listed_at"], "left").withColumn("fetch", F.max("fetch").over(so_far))
+    return known.select(
+        "crawl_id", "url_key", "listed_at",
+        *[F.col(f"fetch.{name}").alias(name) for name in ("detail_page_id", "detail_crawl_id", "detail_fetched_at", *fields)],
+    )
+
+
 def _present(c: F.Column) -> F.Column:
     return c.isNotNull() & (c != "")
 

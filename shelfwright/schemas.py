@@ -135,6 +135,7 @@ CATALOG_TABLES = {
     ],
     "system_requirements": ["game_id", "cleaned_cpu", "minimum_ram_GB", "minimum_rom_GB"],
 }
+PARENT_TABLE = "games"
 PRIMARY_KEYS = {"games": "game_id", "game_companies": "publisher_id"}
 FOREIGN_KEYS = {
     "game_companies": "game_id",

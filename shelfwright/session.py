@@ -55,9 +55,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _join(root, "output", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+#: Empty file that marks a folder as completely written, whatever Spark's own markers are set to.
+FINISHED = "_FINISHED"
+
+
+def write_part(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder``, replacing an unfinished or older copy, and read it back.
+
+    The folder counts as finished (see ``finished_parts``) only once everything is in it.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    spark = df.sparkSession
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, FINISHED)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def finished_parts(spark: SparkSession, path: str, key: str) -> dict[int, str]:
     """Folders ``<key>=<number>`` under ``path`` whose write has finished, by number.
 
+    They are written by ``write_part``, or hold the marker that Spark itself may leave.
     A missing ``path`` has none; any other failure to list it is raised.
     """
     jvm = spark.sparkContext._jvm
@@ -67,8 +84,11 @@ def finished_parts(spark: SparkSession, path: str, key: str) -> dict[int, str]:
         return {}
     names = [status.getPath().getName() for status in fs.listStatus(root)]
     numbered = {int(n.split("=", 1)[1]): _join(path, n) for n in names if n.startswith(f"{key}=")}
-    done = {n: folder for n, folder in numbered.items() if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))}
-    return dict(sorted(done.items()))
+
+    def is_finished(folder: str) -> bool:
+        return any(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, marker)) for marker in (FINISHED, "_SUCCESS"))
+
+    return {n: numbered[n] for n in sorted(numbered) if is_finished(numbered[n])}
 
 
 def _join(root: str, *parts: str) -> str:
