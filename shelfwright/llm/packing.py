@@ -24,10 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.bpe_automaton import WORD_PATTERN, byte_letters
+from shelfwright.llm.bpe_automaton import WORD_PATTERN, automaton, byte_letters
 from shelfwright.llm.wordhash import blocks
 
 POOL = 256
+#: Longer texts, in letters, are encoded by the token automaton: it gives the same ids and has no limit on white space.
+FAST_LETTERS = 200_000
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(),
 
     Each text's ids are those of the byte-level BPE tokenizer file, special tokens
     written in a text included, followed by ``separator``. All tokens bear loss.
-    Null and empty texts consist of the separator alone.
+    Null and empty texts consist of the separator alone. Repeated rows are packed each
+    on their own, and other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -120,7 +123,11 @@ def pack_texts(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(),
         encoding = text_encoding(shared.value)
         for batch in blocks(batches, "text"):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                text = text or ""
+                if len(text) > FAST_LETTERS:
+                    ids = np.frombuffer(automaton(shared.value).encode(text), "<u4")
+                else:
+                    ids = encoding.encode_to_numpy(text, allowed_special="all")
                 yield doc_id, np.append(ids, separator).astype("<u4"), 0
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

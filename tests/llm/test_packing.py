@@ -51,7 +51,7 @@ def test_instruction_examples(spark, limits):
 
 def test_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "short", "a<|endoftext|>b", "wörd " * 5000, " " * 3000, *[f"number {i} " * i for i in range(200)]]
+    texts = [None, "", "short", "a<|endoftext|>b", "wörd " * 5000, " " * 3000, " " * 2_000_000, "\n" * 2_000_000 + "x", "x" * 2_000_000, *[f"number {i} " * i for i in range(200)]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     library = Tokenizer.from_file(path)
     want = {i: (library.encode(t or "", add_special_tokens=False).ids + [0], 0) for i, t in enumerate(texts)}
