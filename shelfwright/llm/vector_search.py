@@ -41,8 +41,9 @@ def top_inner_products(
     doubles). A candidate with the query's own id is left out, ties go to the
     smaller ``vec_id``, and queries with fewer candidates return all of them.
     Vectors that are null or hold null or non-finite components, and rows without
-    an id, take no part; only vectors of equal length are compared. Repeated rows
-    count once each. Scores beyond 64 bits are cut to the largest or smallest long.
+    an id, take no part; only vectors of equal length are compared. Repeated candidates
+    count once each; a query that occurs more than once is asked once, with its smallest
+    vector if they differ. Scores beyond 64 bits are cut to the largest or smallest long.
     """
     queries, candidates = (
         side.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).filter(
@@ -50,6 +51,7 @@ def top_inner_products(
         )
         for side in (queries, candidates)
     )
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     groups = ceil(queries.count() / group_queries) or 1
     shards = max(ceil(candidates.count() / shard_rows), queries.sparkSession.sparkContext.defaultParallelism)
 

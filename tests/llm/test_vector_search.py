@@ -28,6 +28,13 @@ def test_same_as_plain_search(spark, size):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_repeated_queries_are_asked_once(spark):
+    rows = [(i, [float(i)]) for i in range(1, 40)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    query = spark.createDataFrame([(1, [1.0])] * 3 + [(1, [2.0])], table.schema)
+    assert [tuple(r) for r in top_inner_products(query, table, 5).orderBy("rank").collect()] == [(1, i + 1, 39 - i, 39 - i) for i in range(5)]
+
+
 def test_few_or_no_rows(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0])], "vec_id long, vector array<double>")
     assert top_inner_products(one, one).count() == 0
