@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from math import ceil
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +58,16 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def bounded_choice(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df``, never more, or all if it has fewer; chosen by a hash of ``keys``.
+    """Slightly fewer than ``rows`` rows of ``df``, or all if it has fewer; chosen by a hash of ``keys``.
 
-    Tasks filter before they send anything on, so what is gathered stays bounded
-    for any number of tasks.
+    The choice depends on the rows alone, not on how they are laid out: it aims so far
+    below ``rows`` that the final limit, which would cut whatever comes last, is reached
+    only where very many rows share their keys. Tasks filter before they send anything
+    on, so what is gathered stays bounded for any number of tasks.
     """
-    share = min(1.0, rows / max(1, df.count()))
-    chance = F.pmod(F.xxhash64(*keys), F.lit(1 << 30))
-    return df.filter(chance < ceil(share * (1 << 30))).limit(rows)
+    total = df.count()
+    if total <= rows:
+        return df
+    share = max(1.0, rows - 6 * sqrt(rows)) / total
+    chance = F.pmod(F.xxhash64(*keys), F.lit(1 << 40))
+    return df.filter(chance < int(share * (1 << 40))).limit(rows)
