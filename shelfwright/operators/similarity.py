@@ -7,10 +7,10 @@ Candidate pairs from shared bands get their exact Jaccard index, so reported
 similarities are exact, and pairs below the threshold are dropped.
 
 The output stays linear in the number of documents: each copy is paired with
-its group's representative (similarity 1), and near-duplicate groups are
-paired through their representatives. Every pair of near-duplicate documents
-is connected through these links, but the pairs inside a group of copies
-are not listed one by one, which would be quadratic in the group's size.
+its group's representative (similarity 1), and the many members of a bucket are
+compared with a few of them instead of each other (see ``similar_pairs``). Near
+duplicates are connected through these links, but not every pair of a large
+group is listed, which would be quadratic in the group's size.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.integrity import union_all
 from shelfwright.session import materialize
 
+#: Buckets with no more members than this are compared pair by pair.
+SMALL_BUCKET = 8
+
 # Word characters: letters and decimal digits, any script.
 _NON_WORD = r"[^\p{L}\p{Nd}]+"
 
@@ -52,6 +56,49 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def similar_pairs(banded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(doc_a, doc_b, similarity) links between sets that share a bucket.
+
+    ``banded`` has ``band``, ``bucket`` and ``id``, ``sets`` the ``id`` and ``shingles``.
+    Small buckets are compared whole. In a large one, every member is compared with a
+    representative and leaves the bucket once it is so similar that its distance is at
+    most half of what ``threshold`` allows. Anything else as close to it is then linked to
+    that representative as well, by the triangle inequality of the Jaccard distance. So
+    all sets at a similarity of (1 + threshold) / 2 or more stay connected. The rest of the
+    bucket goes on with twice as many representatives, until nothing is left.
+    """
+    bucket, close = ["band", "bucket"], (1 + threshold) / 2
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        sides = [sets.select(F.col("id").alias(f"doc_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
+        both = pairs.select("doc_a", "doc_b").distinct().join(sides[0], "doc_a").join(sides[1], "doc_b")
+        return both.select("doc_a", "doc_b", jaccard(F.col("set_a"), F.col("set_b")).alias("similarity")).filter(
+            F.col("similarity") >= threshold
+        )
+
+    found, members, n_chosen = [], banded, 1
+    while True:
+        sizes = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+        members = materialize(members.join(sizes, bucket))
+        small = members.filter(F.col("size") <= SMALL_BUCKET).drop("size")
+        others = small.withColumnRenamed("id", "doc_b")
+        found.append(compare(small.withColumnRenamed("id", "doc_a").join(others, bucket).filter("doc_a < doc_b")))
+        members = members.filter(F.col("size") > SMALL_BUCKET).drop("size")
+        if members.isEmpty():
+            return union_all(found).distinct()
+        chosen = members.groupBy(*bucket, F.pmod(F.xxhash64("id"), F.lit(n_chosen))).agg(F.min("id").alias("chosen"))
+        met = materialize(
+            members.join(chosen.select(*bucket, "chosen"), bucket).withColumns(
+                {"doc_a": F.least("id", "chosen"), "doc_b": F.greatest("id", "chosen")}
+            )
+        )
+        links = materialize(compare(met.filter("doc_a < doc_b")))
+        found.append(links)
+        near = met.join(links.filter(F.col("similarity") >= close).select("doc_a", "doc_b"), ["doc_a", "doc_b"], "left_semi")
+        settled = near.unionByName(met.filter("id = chosen")).select(*bucket, "id").distinct()
+        members, n_chosen = members.join(settled, [*bucket, "id"], "left_anti"), 2 * n_chosen
+
+
 def near_duplicate_pairs(
     docs: DataFrame,
     id_col: str,
@@ -62,7 +109,7 @@ def near_duplicate_pairs(
     bands: int = 20,
     rows: int = 5,
 ) -> DataFrame:
-    """Linked pairs (doc_a < doc_b) of documents whose shingle sets have Jaccard index >= ``threshold``.
+    """Links (doc_a < doc_b) between documents whose shingle sets have Jaccard index >= ``threshold``.
 
     With 20 bands of 5 rows a pair at similarity 0.9 shares a band with
     probability above 1 - 1e-7; one at 0.3 does so about 5% of the time, and
@@ -86,19 +133,5 @@ def near_duplicate_pairs(
         .select(F.col("rep").alias("doc_a"), F.col("id").alias("doc_b"), F.lit(1.0).alias("similarity"))
     )
     banded = materialize(minhash_bands(reps.select(F.col("rep").alias("id"), "shingles"), bands, rows))
-    candidates = (
-        banded.alias("x")
-        .join(banded.alias("y"), ["band", "bucket"])
-        .filter(F.col("x.id") < F.col("y.id"))
-        .select(F.col("x.id").alias("rep_a"), F.col("y.id").alias("rep_b"))
-        .distinct()
-    )
-    rep_sets = reps.select("rep", "shingles")
-    near = (
-        candidates.join(rep_sets.withColumnsRenamed({"rep": "rep_a", "shingles": "s_a"}), "rep_a")
-        .join(rep_sets.withColumnsRenamed({"rep": "rep_b", "shingles": "s_b"}), "rep_b")
-        .withColumn("similarity", jaccard(F.col("s_a"), F.col("s_b")))
-        .filter(F.col("similarity") >= threshold)
-        .select(F.col("rep_a").alias("doc_a"), F.col("rep_b").alias("doc_b"), "similarity")
-    )
+    near = similar_pairs(banded, reps.select(F.col("rep").alias("id"), "shingles"), threshold)
     return copies.unionByName(near)

@@ -1,5 +1,6 @@
 """Analytics checked against brute-force versions on whole tables and odd rows."""
 
+import random
 import re
 from itertools import combinations
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwright import jobs
 from shelfwright.operators.components import connected_components
-from shelfwright.operators.similarity import near_duplicate_pairs
+from shelfwright.operators.similarity import near_duplicate_pairs, similar_pairs
 from shelfwright.plans import analytics, reports
 from shelfwright.plans.catalog import clean_catalog
 from shelfwright.sources.tables import read_game_docs
@@ -88,6 +89,36 @@ def test_near_duplicates_against_all_pairs(spark, tables):
     assert len(got) <= len(sets) + sum(1 for j in exact.values() if j >= 0.7)
 
 
+def test_many_similar_texts_need_few_links(spark):
+    # Made-up texts of 100 words: each of a group differs from the others in one word.
+    rows = []
+    for group, size in enumerate((200, 100, 5)):
+        words = [f"g{group}w{i}" for i in range(100)]
+        rows += [(f"{group}-{i:03d}", " ".join([*words[:50], f"own{i}", *words[51:]])) for i in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id string, description string")
+    links = near_duplicate_pairs(docs, "doc_id", "description").collect()
+    assert len(links) < 3 * len(rows) and min(r.similarity for r in links) >= 0.8
+    groups = union_find_groups([r[0] for r in rows], [(r.doc_a, r.doc_b) for r in links])
+    assert {g for g, _ in groups.values()} == {"0-000", "1-000", "2-000"}
+
+
+def test_close_sets_stay_connected(spark):
+    # Sets around a few centres at every distance, all in one bucket.
+    rng = random.Random(4)
+    sets = {}
+    for i in range(240):
+        centre = range(100 * (i % 3), 100 * (i % 3) + 60)
+        sets[f"{i:03d}"] = sorted({f"{x if rng.random() > rng.choice([0.01, 0.05, 0.15]) else rng.randrange(1000, 1200)}" for x in centre})
+    table = spark.createDataFrame(list(sets.items()), "id string, shingles array<string>")
+    banded = table.select("id", F.lit(1).alias("band"), F.lit(7).alias("bucket"))
+    links = {(r.doc_a, r.doc_b): r.similarity for r in similar_pairs(banded, table, 0.8).collect()}
+    exact = {(a, b): len(set(sets[a]) & set(sets[b])) / len(set(sets[a]) | set(sets[b])) for a, b in combinations(sorted(sets), 2)}
+    assert all(abs(exact[pair] - s) < 1e-9 and s >= 0.8 for pair, s in links.items())
+    groups = union_find_groups(list(sets), list(links))
+    near = [pair for pair, s in exact.items() if s >= 0.9]
+    assert len(near) > 100 and all(groups[a] == groups[b] for a, b in near)
+
+
 def test_near_duplicates_on_odd_rows(spark):
     # Made-up descriptions: an exact copy, a one-word edit, a short text and a NULL.
     base = " ".join(f"word{i}" for i in range(40))
