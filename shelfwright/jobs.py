@@ -520,13 +520,14 @@ def catalog_load_history(spark: SparkSession, tables: str, output: str | None =
 def upsert_latest_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One current record per game, newest run winning, merged by url_key."""
     path = output or scratch_path(spark, "latest_records")
-    return incremental.latest_view(incremental.upsert_into(spark, path, _crawl(spark, tables).records()))
+    records = materialize(_crawl(spark, tables).records())
+    return incremental.latest_view(incremental.upsert_into(spark, path, records))
 
 
 def record_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every version of each game's raw record, merged into a history table."""
     path = output or scratch_path(spark, "record_history")
-    records = _crawl(spark, tables).records()
+    records = materialize(_crawl(spark, tables).records())
     return incremental.history_view(incremental.upsert_into(spark, path, records, incremental.merge_history))
 
 
