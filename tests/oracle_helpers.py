@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-OWN_TABLES = ["store_pages", "game_docs", "feed_lines", "crawl_runs"]
+OWN_TABLES = ["store_pages", "page_refetches", "game_docs", "feed_lines", "crawl_runs"]
 
 
 def duck(folder):

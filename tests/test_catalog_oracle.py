@@ -5,7 +5,7 @@ from oracle_helpers import assert_same_rows, duck
 
 from shelfwright import jobs
 from shelfwright.operators import pages
-from shelfwright.plans import catalog, crawl, documents, feeds, publish, reports
+from shelfwright.plans import catalog, crawl, documents, feeds, page_store, publish, reports
 from shelfwright.sinks import files
 from shelfwright.sources import tables as tables_sql
 
@@ -35,6 +35,7 @@ CASES = [
     ("review_bucket_counts", reports.REVIEW_BUCKET_COUNTS_SQL),
     ("seed_pages", crawl.SEED_PAGES_SQL),
     ("latest_page_fetches", pages.LATEST_PAGE_FETCHES_SQL),
+    ("page_content_store", page_store.PAGE_CONTENT_STORE_SQL),
     ("publish_raw_archive", documents.PUBLISH_RAW_ARCHIVE_SQL),
     ("publish_catalog", publish.PUBLISH_CATALOG_VIOLATIONS_SQL),
     ("write_jsonl", files.RAW_RECORDS_SQL),

@@ -41,15 +41,20 @@ def test_listing_pages_count_whatever_their_number(spark):
 def test_merge_keeps_its_history_when_a_read_fails(spark):
     path = scratch_path(spark, "state")
     incremental.upsert_into(spark, path, records(spark, [(1, "a", "A"), (1, "b", "B")]))
-    os.makedirs(f"{local(path)}/version=1")  # a version whose write never finished
+    for table in ("data", "manifest"):
+        os.makedirs(f"{local(path)}/{table}/version=1")  # a version whose write never finished
     assert incremental.upsert_into(spark, path, records(spark, [(2, "c", "C")])).count() == 3
-    for part in glob.glob(f"{local(path)}/version=1/part-*"):
+    parts = glob.glob(f"{local(path)}/data/version=*/bucket=*/part-*")
+    assert len(parts) >= 2
+    for part in parts:
         with open(part, "wb") as file:
             file.write(b"damaged for this test")
-    with pytest.raises(Exception):
-        incremental.upsert_into(spark, path, records(spark, [(3, "d", "D")])).count()
+    # A merge that touches the damaged rows fails, and so does reading the table after one that doesn't.
+    for key in ("a", "d"):
+        with pytest.raises(Exception):
+            incremental.upsert_into(spark, path, records(spark, [(3, key, "D")])).count()
     assert incremental.merge_latest(None, records(spark, [(1, "a", "A")])).count() == 1
-    assert sorted(os.path.basename(v) for v in glob.glob(f"{local(path)}/version=0")) == ["version=0"]
+    assert all(glob.glob(f"{local(path)}/{table}/version=0") for table in ("data", "manifest"))
 
 
 def test_run_loaded_again_with_a_late_page_adds_no_game_twice(spark):
