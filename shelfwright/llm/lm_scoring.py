@@ -24,7 +24,7 @@ from shelfwright.llm.wordhash import Words, blocks
 #: Weight of the next simpler model in a probability, in words.
 SMOOTHING = 50.0
 #: Bytes of text that one group of documents holds on average.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 _WORD = r"[^\x20\x09-\x0D]+"
 _SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
@@ -104,7 +104,7 @@ class _Group:
         self.doc_ids = texts.column("doc_id").combine_chunks()
         self.lengths: list[np.ndarray] = []
         words, pairs, second, in_target, done = [], [], [], [], 0
-        for batch in blocks(texts.to_batches(), "text"):
+        for batch in blocks(texts.to_batches(), "text", 1 << 20):
             found = Words(batch.column("text"))
             at, pair = found.windows(2)
             self.lengths.append(np.diff(found.first))
@@ -118,7 +118,9 @@ class _Group:
         self.second = np.concatenate([np.zeros(0, np.int64), *second])
         target = np.concatenate([np.zeros(0, bool), *in_target])
         self.in_target = np.concatenate([target, target[self.second]])
-        self.keys, self.key_of = np.unique(np.concatenate([np.zeros(0, np.uint64), *words, *pairs]), return_inverse=True)
+        hashes = np.concatenate([np.zeros(0, np.uint64), *words, *pairs])
+        del words, pairs
+        self.keys, self.key_of = np.unique(hashes, return_inverse=True)
         self.n_words = done
 
     def losses(self, counts: np.ndarray, totals: list[int]) -> list[np.ndarray]:
