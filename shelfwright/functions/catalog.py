@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwright.functions.text import strip_text
+
 # Review labels folded into 'Mixed': the placeholder 'Mix' the crawler writes
 # when a page has no label, and review counts one to nine.
 SMALL_REVIEW_LABELS = ["Mix"] + [f"{n} user reviews" for n in range(1, 10)]
@@ -122,3 +124,32 @@ def fill_original_price(original: Column, final: Column) -> Column:
 def default_review(c: Column, placeholder: str = "Mix") -> Column:
     """A missing review label becomes the crawler's placeholder."""
     return F.coalesce(c, F.lit(placeholder))
+
+
+# Currency of each sign, with its thousands mark and its decimal mark.
+CURRENCIES = {"$": ("USD", ",", "."), "€": ("EUR", ".", ","), "₫": ("VND", ".", ",")}
+
+
+def true_price(c: Column) -> Column:
+    """A price text as ``(amount, currency)``, read by the marks of its currency.
+
+    One sign stands before or after the number, which is plain or grouped in threes and
+    may end in one or two decimals: ``'$12,599.99'`` is 12599.99 USD and ``'1.250.000₫'``
+    is 1250000 VND. A free text is an amount of 0 without currency. Any other text, and
+    NULL, gives NULL for both.
+    """
+    space = r"[\s\x{1c}-\x{1f}]*"
+    text = strip_text(c)
+    amount, currency = F.when(is_free(c), F.lit(0.0)), F.lit(None).cast("string")
+    for sign, (code, thousands, decimal) in CURRENCIES.items():
+        number = rf"(?:[0-9]{{1,3}}(?:\{thousands}[0-9]{{3}})+|[0-9]+)(?:\{decimal}[0-9]{{1,2}})?"
+        fits = text.rlike(rf"(?U)^(?:\{sign}{space}{number}|{number}{space}\{sign})\z")
+        digits = F.translate(F.regexp_replace(text, rf"[^0-9\{decimal}]", ""), decimal, ".")
+        amount = F.when(fits, digits.try_cast("double")).otherwise(amount)
+        currency = F.when(fits, F.lit(code)).otherwise(currency)
+    return F.struct(amount.alias("amount"), currency.alias("currency"))
+
+
+def is_free(c: Column) -> Column:
+    """Whether a price text reads ``free``, in any case, alone or before words without digits (``Free To Play``)."""
+    return strip_text(c).rlike(r"(?iU)^free([\s\x{1c}-\x{1f}][^0-9]*)?\z")

@@ -15,7 +15,7 @@ from shelfwright.functions import catalog as rules
 from shelfwright.operators import domains
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.integrity import foreign_key_violations, primary_key_violations, union_all
-from shelfwright.plans import analytics, catalog, crawl, documents, feeds, fields, incremental, recovery, reports
+from shelfwright.plans import analytics, catalog, companies, crawl, documents, feeds, fields, incremental, recovery, reports
 from shelfwright.plans.catalog import number_and_clean
 from shelfwright.plans.crawl import RECORD_COLUMNS, CrawlPages
 from shelfwright.plans.loads import CatalogLoads, load_runs
@@ -386,6 +386,22 @@ def sale_periods(spark: SparkSession, tables: str) -> DataFrame:
     return crawl.sale_periods(_crawl(spark, tables).links())
 
 
+def sale_rank_effect(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sale with the game's top-sellers rank before, during and after it."""
+    links = materialize(_crawl(spark, tables).links())
+    return crawl.sale_rank_effect(crawl.sale_periods(links), crawl.topseller_rank_history(links))
+
+
+def true_listing_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing prices as true amounts with their currency, and where the crawler misread them."""
+    return crawl.true_listing_prices(_crawl(spark, tables).links())
+
+
+def explain_missing_games(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each game listed in a run reached the catalogue and, if not, which rule lost it."""
+    return crawl.game_fates(_crawl(spark, tables))
+
+
 def new_and_dropped_games_per_run(spark: SparkSession, tables: str) -> DataFrame:
     """Games listed, new and dropped per run."""
     return crawl.new_and_dropped_games_per_run(_crawl(spark, tables).links())
@@ -407,6 +423,13 @@ def publish_catalog(
     return publish(_clean(spark, tables), store, on_violation=on_violation)
 
 
+def publish_company_tables(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Companies with one stable id each, and the catalogue rows they developed or published."""
+    clean = number_and_clean(read_game_docs(spark, tables), ["doc_id"], keep=["doc_id"])
+    store = ParquetCatalogStore(output or scratch_path(spark, "companies"))
+    return companies.publish_companies(clean, store, load_id="game_docs")
+
+
 def publish_raw_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The record collection landed as Parquet partitioned by insert day, read back."""
     path = output or scratch_path(spark, "raw_archive")
@@ -545,6 +568,20 @@ def feed_file_report(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.feed_file_report(read_feed_lines(spark, tables), read_crawl_runs(spark, tables))
 
 
+def repair_feed_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Quarantined feed lines, repaired where only their prices were written as text.
+
+    Repaired records go to a folder of their own in the raw records table, all other
+    lines to the quarantine table; a repeated run replaces both.
+    """
+    path = output or scratch_path(spark, "feed_repair")
+    lines = materialize(feeds.repair_lines(feeds.classify(feeds.first_delivery(read_feed_lines(spark, tables)))))
+    records = lines.filter("repaired").select(*feeds.RECORD_COLUMNS)
+    records.write.mode("overwrite").parquet(f"{path}/raw_records/source=feed_repair")
+    lines.filter("NOT repaired").select(*feeds.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{path}/quarantine")
+    return lines
+
+
 def feed_field_drift(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fields and types of the feed's records per run; the records are stored with all their fields."""
     path = output or scratch_path(spark, "whole_records")

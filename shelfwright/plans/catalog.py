@@ -149,19 +149,22 @@ def release_dates(docs: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rejected(docs: DataFrame) -> DataFrame:
-    """Documents the cleaning drops, each with the first rule that dropped it."""
-    scrubbed = scrub_documents(docs)
-    sized = with_hardware_sizes(scrubbed)
+def rejection_reason() -> F.Column:
+    """The first cleaning rule that drops a scrubbed record with its sizes read, or NULL if none does."""
     ram, rom = F.col("minimum_ram_GB"), F.col("minimum_rom_GB")
-    reason = (
+    return (
         F.when(~has_content(F.col("developer")), F.lit("no_developer"))
         .when(rom.isNull(), F.lit("no_storage"))
         .when(ram.isNull(), F.lit("no_ram"))
         .when(rom > rules.MAX_STORAGE_GB, F.lit("storage_over_500"))
         .when(ram > rules.MAX_RAM_GB, F.lit("ram_over_16"))
     )
-    return sized.select("doc_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def quarantine_rejected(docs: DataFrame) -> DataFrame:
+    """Documents the cleaning drops, each with the first rule that dropped it."""
+    sized = with_hardware_sizes(scrub_documents(docs))
+    return sized.select("doc_id", rejection_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def catalog_funnel_counts(docs: DataFrame) -> DataFrame:

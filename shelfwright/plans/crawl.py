@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions import catalog as rules
-from shelfwright.functions.text import first_cpu_line, first_ram_line, first_storage_line, join_text_nodes, strip_text
-from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, host_in_domain, page_kind, url_key
+from shelfwright.functions.text import (
+    first_cpu_line,
+    first_ram_line,
+    first_storage_line,
+    join_text_nodes,
+    scrub_text,
+    strip_text,
+)
+from shelfwright.functions.urls import DEFAULT_LAYOUT, StoreLayout, host_in_domain, page_kind, url_host, url_key
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.filters import require_any_price, require_fields
 from shelfwright.operators.sequence import with_sequence
+from shelfwright.plans.catalog import rejection_reason, with_hardware_sizes
 
 DEFAULT_FIRST_PAGE = 1
 DEFAULT_LAST_PAGE = 179
@@ -156,10 +164,13 @@ def latest_detail_per_key(details: DataFrame) -> DataFrame:
     )
 
 
-def join_listing_detail(links: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+def join_listing_detail(
+    links: DataFrame, details: DataFrame, how: str = "inner", extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Attach each followed link to its detail page of the same run.
 
     A link without a page gives no row, or with ``how="left"`` one without detail fields.
+    ``extra`` columns of the links are carried along.
 
     Both sides are aggregated on (crawl_id, url_key) first, so they arrive
     partitioned on the join key and the join adds no further shuffle.
@@ -177,6 +188,7 @@ def join_listing_detail(links: DataFrame, details: DataFrame, how: str = "inner"
         "final_price_text",
         "detail_url",
         *DETAIL_FIELDS,
+        *extra,
     )
 
 
@@ -261,14 +273,55 @@ def raw_records(joined: DataFrame) -> DataFrame:
 
 
 def free_game_records(joined: DataFrame) -> DataFrame:
-    """Raw records of free games, priced at zero.
+    """Raw records of free games, priced at zero."""
+    priced = joined.filter(rules.is_free(F.col("final_price_text"))).withColumn("final_price_text", F.lit("0"))
+    return require_fields(raw_fields(priced)).select(*RECORD_COLUMNS)
+
 
-    A charged price is free when it reads ``free``, in any case, alone or before
-    words without digits (``Free To Play``).
+def true_listing_prices(links: DataFrame) -> DataFrame:
+    """Each followed link's prices as true amounts with their currency.
+
+    An original price that cannot be read takes amount and currency from the charged one.
+    ``misread`` marks charged prices that the crawler's reading of dots and commas changed.
     """
-    free = strip_text(F.col("final_price_text")).rlike(r"(?iU)^free([\s\x{1c}-\x{1f}][^0-9]*)?\z")
-    priced = joined.filter(free).withColumn("final_price_text", F.lit("0"))
-    return require_fields(raw_fields(priced)).select(*RECORD_COLUMNS)
+    priced = links.select(
+        "crawl_id",
+        "url_key",
+        rules.true_price(F.col("final_price_text")).alias("final"),
+        rules.true_price(F.col("original_price_text")).alias("listed"),
+        rules.parse_price(F.col("final_price_text")).alias("crawled"),
+    ).withColumn("original", F.when(F.col("listed.amount").isNull(), F.col("final")).otherwise(F.col("listed")))
+    return priced.select(
+        "crawl_id",
+        "url_key",
+        F.col("final.amount").alias("final_amount"),
+        F.col("final.currency").alias("final_currency"),
+        F.col("original.amount").alias("original_amount"),
+        F.col("original.currency").alias("original_currency"),
+        (~F.col("final.amount").eqNullSafe(F.col("crawled"))).alias("misread"),
+    )
+
+
+def game_fates(crawl: CrawlPages) -> DataFrame:
+    """For every game listed in a run, ``published`` or the first rule that kept it out of the catalogue.
+
+    A game is judged by its first listing in the run. Links are joined to their detail
+    pages once, and every rule is a test on the joined row.
+    """
+    listed = crawl.marked_listing_rows().filter(url_host(F.col("link")).isNotNull())
+    links = dedupe_links(listed.withColumn("off_site", ~F.coalesce("followed", F.lit(False))), ("off_site",))
+    fields = raw_fields(
+        join_listing_detail(links, crawl.detail_rows(), "left", ("off_site",)), extra=("detail_url", "off_site")
+    )
+    lost = (
+        F.when(F.col("off_site"), F.lit("off_site"))
+        .when(F.col("detail_url").isNull(), F.lit("no_detail_page"))
+        .when(~is_complete(fields), F.lit("incomplete"))
+        .when(~has_price(), F.lit("no_price"))
+    )
+    judged = with_hardware_sizes(fields.withColumns({"lost": lost, "developer": scrub_text(F.col("developer"))}))
+    fate = F.coalesce("lost", rejection_reason(), F.lit("published"))
+    return judged.select("crawl_id", "url_key", "name", fate.alias("fate"))
 
 
 # --- run reports ---------------------------------------------------------------
@@ -417,6 +470,21 @@ def sale_periods(links: DataFrame) -> DataFrame:
     ).drop("stretch")
 
 
+def sale_rank_effect(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each sale with the game's rank in the listing before it, its best rank during it, and the one after it.
+
+    Ranks are joined to sales by game: both sides hold at most one row per run and game.
+    """
+    ranks = history.select("url_key", "crawl_id", "rank")
+    run, first, last = F.col("crawl_id"), F.col("first_crawl_id"), F.col("last_crawl_id")
+    placed = sales.join(ranks, "url_key").groupBy("url_key", "first_crawl_id", "last_crawl_id", "max_discount_pct").agg(
+        F.max_by("rank", F.when(run < first, run)).alias("rank_before"),
+        F.min(F.when(run.between(first, last), F.col("rank"))).alias("best_rank"),
+        F.min_by("rank", F.when(run > last, run)).alias("rank_after"),
+    )
+    return placed.withColumn("gain", F.col("rank_before") - F.col("best_rank"))
+
+
 def topseller_rank_history(links: DataFrame) -> DataFrame:
     """Each game's top-sellers rank within its run, from 1 with no gaps.
 
