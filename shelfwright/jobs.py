@@ -15,7 +15,7 @@ from shelfwright.functions import catalog as rules
 from shelfwright.operators import domains
 from shelfwright.operators import pages as page_ops
 from shelfwright.operators.integrity import foreign_key_violations, primary_key_violations, union_all
-from shelfwright.plans import analytics, catalog, companies, crawl, documents, feeds, fields, incremental, recovery, reports
+from shelfwright.plans import analytics, catalog, companies, complete, crawl, documents, feeds, fields, incremental, recovery, reports
 from shelfwright.plans.catalog import number_and_clean
 from shelfwright.plans.crawl import RECORD_COLUMNS, CrawlPages
 from shelfwright.plans.loads import CatalogLoads, load_runs
@@ -547,6 +547,13 @@ def upsert_latest_records(spark: SparkSession, tables: str, output: str | None =
     return incremental.latest_view(incremental.upsert_into(spark, path, records))
 
 
+def complete_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One current row per game, with the repaired, free and non-Latin ones that the plain catalogue loses."""
+    path = output or scratch_path(spark, "complete_catalog")
+    games = materialize(complete.game_versions(_crawl(spark, tables), read_page_refetches(spark, tables)))
+    return complete.catalog_view(incremental.upsert_into(spark, path, games, complete.merge_newest))
+
+
 def record_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every version of each game's raw record, merged into a history table."""
     path = output or scratch_path(spark, "record_history")
